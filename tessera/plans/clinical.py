@@ -396,3 +396,43 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     ).first()["b"]
     mark = F.lit(False) if best is None else (F.col("threshold") == F.lit(best))
     return curve.select("threshold", "fpr", "tpr", mark.alias("nearest_half"))
+
+
+def impute_iterative(spark: SparkSession, data_dir: str, rounds: int = 10, tol: float = 1e-3) -> DataFrame:
+    """Round-robin regression imputation: start from column means, then in each round regress
+    every incomplete measure on the others (ridge from one Gram aggregation over rows where it is
+    observed) and replace its missing cells by the prediction. Stops after ``rounds`` or when no
+    imputed cell moves by more than ``tol`` standard deviations. Outcome is never used.
+    Each round is checkpointed, so the plan stays one round deep.
+    """
+    from tessera.operators import linear
+
+    pts = clean_patients(spark, data_dir)
+    base = pts.select(
+        KEY, LABEL, *[F.col(c).cast("double").alias(c) for c in MEASURES],
+        *[F.col(c).isNull().alias(f"__m_{c}") for c in MEASURES],
+    )
+    stats = base.agg(
+        *[F.avg(c).alias(f"m_{c}") for c in MEASURES], *[F.stddev_pop(c).alias(f"s_{c}") for c in MEASURES],
+        *[F.count_if(F.col(f"__m_{c}")).alias(f"n_{c}") for c in MEASURES],
+    ).first()
+    cur = base.withColumns({c: F.coalesce(F.col(c), F.lit(stats[f"m_{c}"])) for c in MEASURES}).checkpoint()
+    incomplete = [c for c in MEASURES if stats[f"n_{c}"] > 0]
+    for _ in range(rounds if incomplete else 0):
+        prev = cur.withColumns({f"__p_{c}": F.col(c) for c in incomplete})
+        step = prev
+        for c in incomplete:
+            others = [o for o in MEASURES if o != c]
+            g = linear.gram(step.where(~F.col(f"__m_{c}")), others, c)[None]
+            b, w = linear.ridge(g, 1e-6 * g[0])
+            pred = F.lit(float(b))
+            for o, v in zip(others, w):
+                pred = pred + F.lit(float(v)) * F.col(o)
+            step = step.withColumn(c, F.when(F.col(f"__m_{c}"), pred).otherwise(F.col(c))).checkpoint()
+        moved = step.agg(
+            *[F.max(F.abs(F.col(c) - F.col(f"__p_{c}")) / F.lit(stats[f"s_{c}"] or 1.0)).alias(c) for c in incomplete]
+        ).first()
+        cur = step.drop(*[f"__p_{c}" for c in incomplete])
+        if max((moved[c] or 0.0) for c in incomplete) <= tol:
+            break
+    return cur.select(KEY, *MEASURES, LABEL)

@@ -28,3 +28,13 @@ CASES = [
 def test_matches_sql(spark, fn, sql, sf):
     d = sf_dir(sf)
     assert_same(fn(spark, d), sql, d)
+
+
+def test_iterative_fill_keeps_observed_values(spark):
+    d = sf_dir("sf0.001")
+    got = clinical.impute_iterative(spark, d, rounds=3).toPandas().set_index("patient_id").sort_index()
+    raw = clinical.clean_patients(spark, d).toPandas().set_index("patient_id").sort_index()
+    assert not got[clinical.MEASURES].isna().any().any()
+    for c in clinical.MEASURES:
+        seen = raw[c].notna()
+        assert (abs(got.loc[seen, c] - raw.loc[seen, c].astype(float)) < 1e-9).all()
