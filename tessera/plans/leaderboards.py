@@ -92,14 +92,21 @@ def churn_leaderboard(spark: SparkSession, data_dir: str, folds: int = 10) -> Da
 
 
 def scale_best(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout accuracy of one probe logistic model under each scaler fitted on training rows."""
+    """Holdout accuracy of one probe model under each scaler fitted on training rows.
+
+    The probe is an L2-penalised logistic regression without internal
+    standardisation: a penalty makes the fit depend on the scale of its inputs
+    (an unpenalised one gives the same predictions under every affine scaling).
+    """
     data = churn_table(spark, data_dir).cache()
     split = stratified_holdout(data, "row_id", "churn_flag", 0.2, 17).cache()
     tr, te = split.where("split = 'train'"), split.where("split = 'test'")
     rows = []
     for kind in ["standard", "robust", "minmax", "none"]:
         a, b = churn_prepare_fn(kind)(tr, te)
-        model = LogisticRegression(featuresCol="features", labelCol="churn_flag", maxIter=200).fit(a)
+        model = LogisticRegression(
+            featuresCol="features", labelCol="churn_flag", maxIter=200, regParam=0.1, standardization=False
+        ).fit(a)
         acc = model.transform(b).agg(F.avg((F.col("prediction") == F.col("churn_flag")).cast("double")).alias("a")).first()["a"]
         rows.append((kind, float(acc)))
     best = max(range(len(rows)), key=lambda i: (rows[i][1], -i))
