@@ -30,3 +30,36 @@ def erfc(x: Column) -> Column:
     )
     r = t * F.exp(poly)
     return F.when(x >= 0, r).otherwise(2.0 - r)
+
+
+def pairwise_corr(df, cols) -> dict:
+    """{(a, b): Pearson r over rows where both are non-null, None when undefined}, a before b.
+
+    Pairs of never-null columns come from one MLlib correlation aggregate over
+    an assembled vector; only pairs touching a nullable column use the guarded
+    pairwise-complete expression. Keeps the aggregate narrow however many
+    columns there are.
+    """
+    import math
+
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    cols = list(cols)
+    nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols], F.count(F.lit(1)).alias("__n")).first()
+    full = [c for c in cols if nulls[c] == 0]
+    out = {}
+    if len(full) >= 2 and nulls["__n"] >= 2:
+        vec = VectorAssembler(inputCols=full, outputCol="__v").transform(df.select(*[F.col(c).cast("double").alias(c) for c in full]))
+        m = Correlation.corr(vec, "__v").first()[0].toArray()
+        idx = {c: i for i, c in enumerate(full)}
+        for i, a in enumerate(cols):
+            for b in cols[i + 1:]:
+                if a in idx and b in idx:
+                    v = float(m[idx[a], idx[b]])
+                    out[(a, b)] = None if math.isnan(v) else max(-1.0, min(1.0, v))
+    rest = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:] if (a, b) not in out]
+    if rest:
+        row = df.agg(*[safe_corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}") for a, b in rest]).first()
+        out.update({(a, b): row[f"{a}__{b}"] for a, b in rest})
+    return out

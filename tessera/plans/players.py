@@ -145,12 +145,13 @@ def outlier_remove(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlated_columns(spark: SparkSession, data_dir: str, limit: float = 0.90) -> DataFrame:
     p = players(spark, data_dir)
     cols = numeric_columns(p)
-    pairs = [(a, b) for j, b in enumerate(cols) for a in cols[:j]]
-    row = p.agg(*[safe_corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}") for a, b in pairs]).first()
+    from tessera.functions.stats import pairwise_corr
+
+    corr = pairwise_corr(p, cols)
     out = []
     for j, b in enumerate(cols):
         for a in cols[:j]:
-            r = row[f"{a}__{b}"]
+            r = corr[(a, b)]
             if r is not None and abs(r) > limit:
                 out.append((b, a, r))
                 break

@@ -78,3 +78,20 @@ def test_cabin_ztest_formula(spark):
     p1, p2 = row.s1 / row.n1, row.s2 / row.n2
     p = (row.s1 + row.s2) / (row.n1 + row.n2)
     assert np.isclose(row.z, (p1 - p2) / np.sqrt(p * (1 - p) * (1 / row.n1 + 1 / row.n2)))
+
+
+def test_correlated_columns_against_pandas(spark):
+    d = sf_dir("sf0.01")
+    got = {r.column_name: (r.first_partner, r.corr) for r in players.correlated_columns(spark, d).collect()}
+    pdf = players.players(spark, d).toPandas()
+    cols = players.numeric_columns(players.players(spark, d))
+    c = pdf[cols].astype(float).corr()
+    exp = {}
+    for j, b in enumerate(cols):
+        for a in cols[:j]:
+            if abs(c.loc[a, b]) > 0.9:
+                exp[b] = (a, c.loc[a, b])
+                break
+    assert set(got) == set(exp)
+    for k, (a, r) in exp.items():
+        assert got[k][0] == a and np.isclose(got[k][1], r, rtol=1e-9)
