@@ -155,3 +155,40 @@ pts AS (SELECT t.s AS threshold,
 b AS (SELECT arg_min(threshold, (abs(tpr - 0.5), -threshold)) AS best FROM pts WHERE tpr IS NOT NULL)
 SELECT threshold, fpr, tpr, coalesce(threshold = best, false) AS nearest_half FROM pts, b
 """
+
+SCREENING_REPORT_SQL = f"""
+WITH c AS (SELECT outcome, (glucose >= 140)::INT AS p FROM ({CLEAN_PATIENTS_SQL}) x WHERE glucose IS NOT NULL),
+s AS (SELECT k, count_if(outcome = k AND p = k) tp, count_if(p = k) pp, count_if(outcome = k) sup
+      FROM c, (VALUES (0), (1)) v(k) GROUP BY k),
+m AS (SELECT k, CASE WHEN pp > 0 THEN tp / pp ELSE 0 END AS prec, CASE WHEN sup > 0 THEN tp / sup ELSE 0 END AS rec, sup FROM s),
+f AS (SELECT *, CASE WHEN prec + rec > 0 THEN 2 * prec * rec / (prec + rec) ELSE 0 END AS f1 FROM m)
+SELECT k::VARCHAR AS label, prec AS precision, rec AS recall, f1, sup::BIGINT AS support FROM f
+UNION ALL SELECT 'macro avg', avg(prec), avg(rec), avg(f1), sum(sup)::BIGINT FROM f
+UNION ALL SELECT 'weighted avg', sum(prec * sup) / sum(sup), sum(rec * sup) / sum(sup), sum(f1 * sup) / sum(sup),
+                 sum(sup)::BIGINT FROM f
+"""
+
+
+def _band(x: str, inner, labels) -> str:
+    edges = [0, *inner]
+    parts = [f"WHEN {x} > {a} AND {x} <= {b} THEN '{lab}'" for a, b, lab in zip(edges, inner, labels)]
+    parts.append(f"WHEN {x} > {inner[-1]} THEN '{labels[-1]}'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+OUTCOME_BY_LEVEL_SQL = f"""
+WITH c AS ({CLEAN_PATIENTS_SQL}),
+b AS (SELECT outcome,
+  {_band('bmi', [18.5, 24.9, 29.9, 34.9, 39.9], ['Underweight', 'Healthy', 'Overweight', 'Obese Class I', 'Obese Class II', 'Obese Class III'])} AS bmi_cat,
+  {_band('age', [18, 30, 50], ['Young', 'Adult', 'Middle-aged', 'Senior'])} AS age_cat,
+  {_band('glucose', [100, 140, 199], ['Low', 'Normal', 'Pre-Diabetes', 'Diabetes'])} AS glucose_cat,
+  {_band('insulin', [100, 140, 199], ['Low', 'Normal', 'Pre-High', 'High'])} AS insulin_cat,
+  {_band('blood_pressure', [80, 90, 120], ['Low', 'Normal', 'Pre-High', 'High'])} AS bp_cat,
+  CASE WHEN pregnancies >= 0 AND pregnancies < 1 THEN 'Childless' WHEN pregnancies >= 1 AND pregnancies < 4 THEN 'One-Three'
+       WHEN pregnancies >= 4 AND pregnancies < 10 THEN 'Four-Nine' WHEN pregnancies >= 10 THEN 'Over-Ten' END AS pregnancy_cat
+  FROM c),
+l AS ({' UNION ALL '.join(f"SELECT '{n}' AS column_name, {n} AS level, outcome FROM b" for n in ['bmi_cat', 'age_cat', 'glucose_cat', 'insulin_cat', 'bp_cat', 'pregnancy_cat'])}),
+n AS (SELECT count(*) AS n FROM c)
+SELECT column_name, level, avg(outcome) AS target_mean, count(*)::BIGINT AS count, 100.0 * count(*) / any_value(n.n) AS ratio
+FROM l, n WHERE level IS NOT NULL GROUP BY column_name, level
+"""

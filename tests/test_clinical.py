@@ -20,6 +20,8 @@ CASES = [
     (clinical.histogram, clinical_sql.HISTOGRAM_SQL),
     (clinical.marker_auc, clinical_sql.MARKER_AUC_SQL),
     (clinical.roc_curve, clinical_sql.ROC_CURVE_SQL),
+    (clinical.screening_report, clinical_sql.SCREENING_REPORT_SQL),
+    (clinical.outcome_by_level, clinical_sql.OUTCOME_BY_LEVEL_SQL),
 ]
 
 
