@@ -64,3 +64,13 @@ SELECT customer_id, column_name,
        (v - lo) / CASE WHEN rg = 0 THEN 1 ELSE rg END AS minmax
 FROM l JOIN s USING (column_name)
 """
+
+CHURN_CORRELATION_SQL = f"""
+WITH c AS ({CURRENT_SQL}), p AS ({CHURN_PREPARE_SQL}),
+j AS (SELECT c.senior_citizen, c.tenure, c.monthly_charges, p.* FROM c JOIN p USING (customer_id)),
+l AS ({' UNION ALL '.join(f"SELECT '{f}' AS feature, {f}::DOUBLE AS x, churn_flag::DOUBLE AS y FROM j" for f in ['senior_citizen', 'tenure', 'monthly_charges', 'total_charges', 'avg_charge_per_tenure', 'monthly_by_total', 'services_used'])}),
+r AS (SELECT feature, CASE WHEN regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
+                           THEN greatest(-1.0, least(1.0, regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)))) END AS corr
+      FROM l GROUP BY feature)
+SELECT feature, corr, (row_number() OVER (ORDER BY corr IS NULL, corr DESC, feature))::INT AS rank FROM r
+"""

@@ -192,3 +192,26 @@ n AS (SELECT count(*) AS n FROM c)
 SELECT column_name, level, avg(outcome) AS target_mean, count(*)::BIGINT AS count, 100.0 * count(*) / any_value(n.n) AS ratio
 FROM l, n WHERE level IS NOT NULL GROUP BY column_name, level
 """
+
+CLINICAL_FEATURES_SQL = f"""
+WITH c AS ({CLEAN_PATIENTS_SQL})
+SELECT patient_id,
+  {_band('bmi', [18.5, 24.9, 29.9, 34.9, 39.9], ['Underweight', 'Healthy', 'Overweight', 'Obese Class I', 'Obese Class II', 'Obese Class III'])} AS bmi_cat,
+  {_band('age', [18, 30, 50], ['Young', 'Adult', 'Middle-aged', 'Senior'])} AS age_cat,
+  {_band('glucose', [100, 140, 199], ['Low', 'Normal', 'Pre-Diabetes', 'Diabetes'])} AS glucose_cat,
+  {_band('insulin', [100, 140, 199], ['Low', 'Normal', 'Pre-High', 'High'])} AS insulin_cat,
+  {_band('blood_pressure', [80, 90, 120], ['Low', 'Normal', 'Pre-High', 'High'])} AS bp_cat,
+  CASE WHEN pregnancies >= 0 AND pregnancies < 1 THEN 'Childless' WHEN pregnancies >= 1 AND pregnancies < 4 THEN 'One-Three'
+       WHEN pregnancies >= 4 AND pregnancies < 10 THEN 'Four-Nine' WHEN pregnancies >= 10 THEN 'Over-Ten' END AS pregnancy_cat,
+  coalesce(bmi >= 30, false)::INT AS obese, coalesce(pregnancies > 0, false)::INT AS has_child,
+  coalesce(glucose < 70, false)::INT AS hypoglycaemia, CASE WHEN glucose < 140 THEN 0 ELSE 1 END AS glucose_risk,
+  glucose::DOUBLE * bmi AS glucose_bmi, age::DOUBLE * pedigree AS age_pedigree, bmi * pedigree AS bmi_pedigree,
+  age::DOUBLE * insulin AS age_insulin, glucose::DOUBLE - insulin AS glucose_minus_insulin,
+  glucose::DOUBLE - bmi AS glucose_minus_bmi,
+  CASE WHEN age <> 0 THEN pregnancies::DOUBLE / age END AS pregnancies_per_age,
+  CASE WHEN insulin <> 0 THEN glucose::DOUBLE / insulin END AS glucose_per_insulin,
+  CASE WHEN bmi <> 0 THEN glucose::DOUBLE / bmi END AS glucose_per_bmi,
+  CASE WHEN age <> 0 THEN insulin::DOUBLE / age END AS insulin_per_age,
+  outcome
+FROM c
+"""

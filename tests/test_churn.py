@@ -9,6 +9,7 @@ CASES = [
     (churn.churn_encode, churn_sql.CHURN_ENCODE_SQL),
     (churn.churn_crosstab, churn_sql.CHURN_CROSSTAB_SQL),
     (churn.scale_compare, churn_sql.SCALE_COMPARE_SQL),
+    (churn.churn_correlation, churn_sql.CHURN_CORRELATION_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ CASES = [
     (clinical.roc_curve, clinical_sql.ROC_CURVE_SQL),
     (clinical.screening_report, clinical_sql.SCREENING_REPORT_SQL),
     (clinical.outcome_by_level, clinical_sql.OUTCOME_BY_LEVEL_SQL),
+    (clinical.clinical_features, clinical_sql.CLINICAL_FEATURES_SQL),
 ]
 
 

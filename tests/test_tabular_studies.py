@@ -17,6 +17,7 @@ CASES = [
     (ads.ad_simple_regression, ads_sql.AD_SIMPLE_REGRESSION_SQL),
     (passengers.title_summary, passengers_sql.TITLE_SUMMARY_SQL),
     (passengers.passengers_fill_mode, passengers_sql.PASSENGERS_FILL_MODE_SQL),
+    (passengers.survival_features, passengers_sql.SURVIVAL_FEATURES_SQL),
 ]
 
 
