@@ -30,3 +30,50 @@ def _duplicates() -> str:
 
 
 DUPLICATE_ROWS_SQL = _duplicates()
+
+
+def _profile_rows() -> list[str]:
+    out = []
+    for t, schema in SCHEMAS.items():
+        for f in schema.fields:
+            c, kind = f.name, f.dataType.simpleString()
+            out.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{kind}' AS data_type, count(*)::BIGINT AS n_rows, "
+                f"count({c})::BIGINT AS non_null, (count(*) - count({c}))::BIGINT AS nulls, "
+                f"count(DISTINCT {c})::BIGINT AS n_distinct FROM {t}"
+            )
+    return out
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_rows())
+
+COLUMN_ROLES_SQL = f"""
+WITH p AS ({COLUMN_PROFILE_SQL})
+SELECT table_name, column_name, n_distinct,
+       CASE WHEN data_type = 'string' AND n_distinct <= 20 THEN 'categorical'
+            WHEN data_type = 'string' THEN 'high_cardinality'
+            WHEN data_type IN ('int', 'bigint', 'double') AND n_distinct < 10 THEN 'categorical'
+            WHEN data_type IN ('int', 'bigint', 'double') THEN 'numeric'
+            ELSE 'other' END AS role
+FROM p
+"""
+
+
+def _describe_rows() -> list[str]:
+    out = []
+    for t, schema in SCHEMAS.items():
+        for f in schema.fields:
+            if f.dataType.simpleString() != "string":
+                continue
+            c = f.name
+            out.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c})::BIGINT AS n_values, "
+                f"count(DISTINCT {c})::BIGINT AS n_unique, "
+                f"(SELECT {c} FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS top, "
+                f"(SELECT count(*) FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)::BIGINT AS freq "
+                f"FROM {t}"
+            )
+    return out
+
+
+CATEGORICAL_DESCRIBE_SQL = "\nUNION ALL\n".join(_describe_rows())

@@ -7,7 +7,10 @@ from tests.conftest import assert_same, sf_dir
 @pytest.mark.parametrize("fn,sql", [
     (profiling.near_constant_columns, profiling_sql.NEAR_CONSTANT_COLUMNS_SQL),
     (profiling.duplicate_rows, profiling_sql.DUPLICATE_ROWS_SQL),
-], ids=["near_constant_columns", "duplicate_rows"])
+    (profiling.column_profile, profiling_sql.COLUMN_PROFILE_SQL),
+    (profiling.column_roles, profiling_sql.COLUMN_ROLES_SQL),
+    (profiling.categorical_describe, profiling_sql.CATEGORICAL_DESCRIBE_SQL),
+], ids=["near_constant_columns", "duplicate_rows", "column_profile", "column_roles", "categorical_describe"])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_sql(spark, fn, sql, sf):
     d = sf_dir(sf)
