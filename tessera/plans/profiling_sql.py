@@ -77,3 +77,23 @@ def _describe_rows() -> list[str]:
 
 
 CATEGORICAL_DESCRIBE_SQL = "\nUNION ALL\n".join(_describe_rows())
+
+_PCTS = [("p05", 0.05), ("p10", 0.10), ("p25", 0.25), ("p50", 0.50), ("p75", 0.75), ("p90", 0.90), ("p95", 0.95), ("p99", 0.99)]
+
+
+def _summary_rows() -> list[str]:
+    out = []
+    for t, schema in SCHEMAS.items():
+        for i, f in enumerate(schema.fields):
+            c = f.name
+            if i == 0 or c in ("course_id", "buyer_id") or f.dataType.simpleString() not in ("int", "bigint", "double"):
+                continue
+            q = ", ".join(f"quantile_cont({c}::DOUBLE, {p}) AS {n}" for n, p in _PCTS)
+            out.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, count({c})::BIGINT AS count, avg({c}::DOUBLE) AS mean, "
+                f"stddev_samp({c}::DOUBLE) AS std, min({c})::DOUBLE AS min, max({c})::DOUBLE AS max, {q} FROM {t}"
+            )
+    return out
+
+
+NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(_summary_rows())

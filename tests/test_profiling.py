@@ -10,7 +10,8 @@ from tests.conftest import assert_same, sf_dir
     (profiling.column_profile, profiling_sql.COLUMN_PROFILE_SQL),
     (profiling.column_roles, profiling_sql.COLUMN_ROLES_SQL),
     (profiling.categorical_describe, profiling_sql.CATEGORICAL_DESCRIBE_SQL),
-], ids=["near_constant_columns", "duplicate_rows", "column_profile", "column_roles", "categorical_describe"])
+    (profiling.numeric_summary, profiling_sql.NUMERIC_SUMMARY_SQL),
+], ids=["near_constant_columns", "duplicate_rows", "column_profile", "column_roles", "categorical_describe", "numeric_summary"])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_sql(spark, fn, sql, sf):
     d = sf_dir(sf)
