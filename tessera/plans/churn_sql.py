@@ -74,3 +74,10 @@ r AS (SELECT feature, CASE WHEN regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0
       FROM l GROUP BY feature)
 SELECT feature, corr, (row_number() OVER (ORDER BY corr IS NULL, corr DESC, feature))::INT AS rank FROM r
 """
+
+CHURN_ONE_HOT_SQL = f"""
+WITH c AS ({CURRENT_SQL})
+{' UNION ALL '.join(f'''SELECT c.customer_id, '{col}_' || lv.level AS dummy, coalesce(c.{col} = lv.level, false)::INT AS value
+FROM c, (SELECT DISTINCT {col} AS level FROM c WHERE {col} IS NOT NULL) lv
+WHERE (SELECT count(DISTINCT {col}) FROM c) BETWEEN 3 AND 10 AND lv.level > (SELECT min({col}) FROM c)''' for col in [*_TEXT, 'churn'])}
+"""

@@ -10,6 +10,7 @@ CASES = [
     (churn.churn_crosstab, churn_sql.CHURN_CROSSTAB_SQL),
     (churn.scale_compare, churn_sql.SCALE_COMPARE_SQL),
     (churn.churn_correlation, churn_sql.CHURN_CORRELATION_SQL),
+    (churn.churn_one_hot, churn_sql.CHURN_ONE_HOT_SQL),
 ]
 
 

@@ -52,3 +52,13 @@ def test_course_stats_by_batches(spark, tmp_path):
     rev = read_table(spark, sf_dir("sf0.001"), "course_reviews")
     exp = rev.groupBy("course_id").agg(F.count(F.lit(1)).alias("n"), F.sum("questions_asked").alias("q")).collect()
     assert {r.course_id: (r.n, r.q) for r in exp} == {k: (v.reviews, v.questions) for k, v in got.items()}
+
+
+def test_stream_results_match_sql(spark):
+    from tessera.streaming import jobs_sql
+    from tests.conftest import assert_same
+
+    for sf in ("sf0.01", "odd"):
+        d = sf_dir(sf)
+        assert_same(jobs.sales_stream_daily(spark, d), jobs_sql.SALES_STREAM_DAILY_SQL, d)
+        assert_same(jobs.course_review_stream(spark, d), jobs_sql.COURSE_REVIEW_STREAM_SQL, d)
