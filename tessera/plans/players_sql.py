@@ -63,3 +63,13 @@ bad AS (SELECT DISTINCT player_id FROM l JOIN q USING (column_name)
         WHERE v < a - 1.5 * (b - a) OR v > b + 1.5 * (b - a))
 SELECT player_id, salary FROM players WHERE player_id NOT IN (SELECT player_id FROM bad)
 """
+
+_INTS = [*_STATS[:13], "put_outs", "assists", "errors"]
+
+OUTLIER_CAP_SQL = f"""
+WITH l AS ({' UNION ALL '.join(f"SELECT player_id, '{c}' AS column_name, {c}::DOUBLE AS v FROM players" for c in _INTS)}),
+q AS (SELECT column_name, quantile_cont(v, 0.1) a, quantile_cont(v, 0.9) b FROM l GROUP BY column_name),
+f AS (SELECT column_name, a - 1.5 * (b - a) AS lo, b + 1.5 * (b - a) AS hi FROM q)
+SELECT player_id, column_name, CASE WHEN v < lo THEN lo WHEN v > hi THEN hi ELSE v END AS value
+FROM l JOIN f USING (column_name)
+"""

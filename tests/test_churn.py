@@ -11,6 +11,7 @@ CASES = [
     (churn.scale_compare, churn_sql.SCALE_COMPARE_SQL),
     (churn.churn_correlation, churn_sql.CHURN_CORRELATION_SQL),
     (churn.churn_one_hot, churn_sql.CHURN_ONE_HOT_SQL),
+    (churn.charges_density, churn_sql.CHARGES_DENSITY_SQL),
 ]
 
 

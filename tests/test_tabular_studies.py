@@ -14,6 +14,7 @@ CASES = [
     (players.outlier_report, players_sql.OUTLIER_REPORT_SQL),
     (players.box_statistics, players_sql.BOX_STATISTICS_SQL),
     (players.outlier_remove, players_sql.OUTLIER_REMOVE_SQL),
+    (players.outlier_cap, players_sql.OUTLIER_CAP_SQL),
     (ads.ad_simple_regression, ads_sql.AD_SIMPLE_REGRESSION_SQL),
     (passengers.title_summary, passengers_sql.TITLE_SUMMARY_SQL),
     (passengers.passengers_fill_mode, passengers_sql.PASSENGERS_FILL_MODE_SQL),
