@@ -215,3 +215,29 @@ SELECT patient_id,
   outcome
 FROM c
 """
+
+
+def _trim_chain() -> str:
+    steps = [f"s0 AS ({CLEAN_PATIENTS_SQL})"]
+    for i, m in enumerate(MEASURES, start=1):
+        prev = f"s{i - 1}"
+        steps.append(
+            f"s{i} AS (SELECT * FROM {prev} WHERE {m} BETWEEN (SELECT quantile_cont({m}, 0.07) FROM {prev}) "
+            f"AND (SELECT quantile_cont({m}, 0.93) FROM {prev}))"
+        )
+    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM s{len(MEASURES)}"
+
+
+QUANTILE_TRIM_SQL = _trim_chain()
+
+_ALL = ["patient_id", *MEASURES, "outcome"]
+
+MISSING_CORRELATION_SQL = f"""
+WITH c AS ({CLEAN_PATIENTS_SQL}),
+f AS (SELECT {', '.join(f'({x} IS NULL)::DOUBLE AS {x}' for x in _ALL)} FROM c),
+p AS (SELECT {', '.join(f'(avg({x}) > 0 AND avg({x}) < 1) AS {x}' for x in _ALL)} FROM f)
+{' UNION ALL '.join(f"""SELECT '{a}' AS column_a, '{b}' AS column_b,
+  CASE WHEN regr_sxx({b}, {a}) > 0 AND regr_syy({b}, {a}) > 0
+       THEN greatest(-1.0, least(1.0, regr_sxy({b}, {a}) / sqrt(regr_sxx({b}, {a}) * regr_syy({b}, {a})))) END AS corr
+FROM f HAVING (SELECT {a} AND {b} FROM p)""" for i, a in enumerate(_ALL) for b in _ALL[i + 1:])}
+"""

@@ -23,6 +23,8 @@ CASES = [
     (clinical.screening_report, clinical_sql.SCREENING_REPORT_SQL),
     (clinical.outcome_by_level, clinical_sql.OUTCOME_BY_LEVEL_SQL),
     (clinical.clinical_features, clinical_sql.CLINICAL_FEATURES_SQL),
+    (clinical.quantile_trim, clinical_sql.QUANTILE_TRIM_SQL),
+    (clinical.missing_correlation, clinical_sql.MISSING_CORRELATION_SQL),
 ]
 
 
