@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import corpus
+from tessera.llm.tables import corpus, matching
 from tessera.llm.words import chunks, shingles, split_words, word_hashes
 
 SEED = 5
@@ -155,8 +155,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE, see
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
-    bad = leaks(docs, benchmark, **settings).select(F.col("doc_id").alias("_id"), F.col("text_crc32").alias("_crc")).distinct()
-    return docs.join(bad, (F.col("doc_id") == F.col("_id")) & (F.crc32("text") == F.col("_crc")), "left_anti")
+    return matching(docs, leaks(docs, benchmark, **settings), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import corpus
+from tessera.llm.tables import corpus, matching
 from tessera.llm.words import chunks
 
 TRAIN_DOCS = 4000
@@ -134,28 +134,28 @@ def _decoded(shared):
             else:
                 score, names = np.zeros(part.num_rows), np.full(part.num_rows, UNKNOWN, object)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(names, pa.string()), pa.array(score), pa.array(score < CLOSE)],
-                ["doc_id", "lang_pred", "score", "ambiguous"],
+                [part.column("doc_id"), part.column("text_crc32"), pa.array(names, pa.string()), pa.array(score), pa.array(score < CLOSE)],
+                ["doc_id", "text_crc32", "lang_pred", "score", "ambiguous"],
             )
 
     return run
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for each row of ``docs``.
+    """``doc_id``, ``text_crc32``, ``lang_pred``, ``score`` (0 to 1) and ``ambiguous`` for each row of ``docs``.
 
     A null text or one without a letter is ``und`` with score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _decoded(shared), "doc_id long, lang_pred string, score double, ambiguous boolean"
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.crc32(text).alias("text_crc32")).mapInArrow(
+        _decoded(shared), "doc_id long, text_crc32 long, lang_pred string, score double, ambiguous boolean"
     )
 
 
 def with_language(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` without documents that have no language: nulls, and texts without a letter."""
-    lost = predict(docs, model).filter(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(lost, F.col("doc_id") == F.col("_id"), "left_anti")
+    return matching(docs, predict(docs, model).filter(F.col("lang_pred") == UNKNOWN), "left_anti")
 
 
 def _remainder(parts: int) -> F.Column:

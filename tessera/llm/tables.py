@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.session import job_dir
 from tessera.sources.tables import table_path
@@ -18,3 +19,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the text tables of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def matching(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Rows of ``docs`` whose ``doc_id`` and text are (``left_semi``) or are not (``left_anti``) in ``found``.
+
+    ``found`` has the columns ``doc_id`` and ``text_crc32``; a null text counts
+    as an empty one. ``docs`` may have any other columns.
+    """
+    whole = docs.select(F.struct("*").alias("row"))
+    marks = found.select(F.col("doc_id").alias("id"), F.col("text_crc32").alias("crc")).distinct()
+    same = (F.col("row.doc_id") == F.col("id")) & (F.crc32(F.coalesce(F.col("row.text").cast("string"), F.lit(""))) == F.col("crc"))
+    return whole.join(marks, same, how).select("row.*")
