@@ -7,7 +7,6 @@ version; every other report starts from that table.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from functools import reduce
 
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 from tessera.functions.binning import flag
 from tessera.functions.stats import safe_corr, safe_div
 from tessera.operators import encode, scale
-from tessera.sources import store
-from tessera.sources.tables import read_table
-from tessera.session import job_dir
+from tessera.sources.tables import read_table, table_path
+from tessera.streaming import jobs as streams
+from tessera.streaming import sink
 
 KEY, LABEL = "customer_id", "churn"
 SERVICES = ["online_security", "online_backup", "device_protection", "tech_support", "streaming_tv", "streaming_movies"]
@@ -35,43 +34,21 @@ def latest_versions(df: DataFrame) -> DataFrame:
     return picked.select("r.*")
 
 
-def _state_job(data_dir: str) -> str:
-    return "subscribers_current/" + hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+def merge_feed(spark: SparkSession, source: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Merge what the subscriber feed has delivered since the last run into the current table.
 
-
-def upsert(spark: SparkSession, state_job: str, batches: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Merge batches, in order, into the current table kept under ``state_job``.
-
-    Each merge commits a new snapshot named by its batch; a batch whose
-    snapshot already exists is skipped, so a rerun changes nothing and a restart
-    resumes after the last committed batch. An older version arriving after a
-    newer one never replaces it, because the merge keeps the greatest updated_at.
+    Files may arrive in any order: of each customer the version with the
+    greatest ``updated_at`` stays. A file counts once, however often the job
+    runs or stops on the way.
     """
-    root = job_dir(spark, state_job)
-    done = [d for d in store.list_dirs(spark, root) if store.exists(spark, f"{root}/{d}/_SUCCESS")]
-    schema = batches[0][1].schema if batches else None
-    current = spark.read.schema(schema).parquet(f"{root}/{done[-1]}") if done else None
-    for batch_id, batch in batches:
-        snap = f"batch={batch_id}"
-        if snap in done:
-            continue
-        merged = latest_versions(batch if current is None else current.unionByName(batch))
-        merged.write.parquet(f"{root}/{snap}")
-        current = spark.read.schema(schema).parquet(f"{root}/{snap}")
-        done.append(snap)
-    if current is None:
-        raise ValueError("no batch to merge")
-    return current
+    feed = streams.file_stream(spark, "subscribers", source, max_files)
+    return sink.run_merged(spark, feed, root, lambda current, batch: latest_versions(current.unionByName(batch)))
 
 
 def subscribers_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the subscriber feed in calendar-quarter batches of updated_at into the current table."""
-    feed = read_table(spark, data_dir, "subscribers")
-    quarter = F.date_format("updated_at", "yyyy") * 10 + F.quarter("updated_at")
-    tagged = feed.withColumn("__q", quarter.cast("int"))
-    ids = sorted(r["__q"] for r in tagged.select("__q").distinct().collect() if r["__q"] is not None)
-    batches = [(f"{q:05d}", tagged.where(F.col("__q") == q).drop("__q")) for q in ids]
-    return upsert(spark, _state_job(data_dir), batches)
+    """The newest version of every subscriber, merged batch by batch from the feed."""
+    source = table_path(data_dir, "subscribers")
+    return merge_feed(spark, source, streams.stream_root(spark, "subscribers_current", source))
 
 
 def current_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
 
-# Accepted review time layouts, tried in order; anything else reads as missing.
-TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"]
+# A time or a date alone; anything else reads as missing.
+REVIEW_TIME = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 
 
 def parse_review_time(c: Column) -> Column:
-    parsed = [F.try_to_timestamp(c, F.lit(f)).cast("timestamp_ntz") for f in TIME_FORMATS]
-    return F.coalesce(*parsed)
+    """The written clock time, whatever the time zone of the session."""
+    return F.when(c.rlike(REVIEW_TIME), c.try_cast("timestamp_ntz"))
 
 
 def review_date_features(spark: SparkSession, data_dir: str, as_of: str = "2025-06-01") -> DataFrame:

@@ -1,6 +1,11 @@
+import uuid
+
+import pyarrow.parquet as pq
 import pytest
 
 from tessera.plans import churn, churn_sql
+from tessera.session import job_dir
+from tessera.sources.tables import read_table, table_path
 from tests.conftest import assert_same, sf_dir
 
 CASES = [
@@ -22,19 +27,17 @@ def test_matches_sql(spark, fn, sql, sf):
     assert_same(fn(spark, d), sql, d)
 
 
-def test_upsert_rerun_and_late_batch(spark, tmp_path):
-    from tessera.sources.tables import read_table
-
-    feed = read_table(spark, sf_dir("sf0.001"), "subscribers")
-    newest = churn.latest_versions(feed)
-    old = feed.join(newest.select("customer_id", "updated_at"), ["customer_id", "updated_at"], "left_anti")
-    job = f"test_upsert/{tmp_path.name}"
-    # the newest versions arrive first, older versions after them
-    churn.upsert(spark, job, [("1", newest)])
-    got = churn.upsert(spark, job, [("1", newest), ("2", old)])
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, newest.collect()))
-    again = churn.upsert(spark, job, [("1", newest), ("2", old)])
-    assert again.count() == newest.count()
+def test_merge_takes_files_in_any_order(spark, tmp_path):
+    feed = pq.read_table(table_path(sf_dir("sf0.001"), "subscribers")).sort_by([("updated_at", "descending")])
+    source, root = tmp_path / "subscribers", job_dir(spark, f"test_upsert/{uuid.uuid4().hex}")
+    source.mkdir()
+    cuts = [i * feed.num_rows // 4 for i in range(5)]
+    newest = sorted(map(tuple, churn.latest_versions(read_table(spark, sf_dir("sf0.001"), "subscribers")).collect()))
+    for number, (a, b) in enumerate(zip(cuts, cuts[1:])):
+        pq.write_table(feed.slice(a, b - a), source / f"part-{9 - number}.parquet")
+        got = churn.merge_feed(spark, str(source), root, max_files=1)
+    assert sorted(map(tuple, got.collect())) == newest
+    assert churn.merge_feed(spark, str(source), root).count() == len(newest)
 
 
 def test_density_integrates_to_one(spark):
