@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tessera.session import job_dir
 from tessera.sources.tables import table_path
 
+LISTED_ROWS = 500_000  # short ones: a hash or two each
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint storage and read it back."""
@@ -16,6 +18,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def listed(df: DataFrame, name: str) -> DataFrame:
+    """A stored list to filter a large table by: sent to every task up to ``LISTED_ROWS`` rows, shuffled beyond."""
+    rows = stored(df, name)
+    return F.broadcast(rows) if rows.count() <= LISTED_ROWS else rows
+
+
 def corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """One of the text tables of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
@@ -28,6 +36,6 @@ def matching(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     as an empty one. ``docs`` may have any other columns.
     """
     whole = docs.select(F.struct("*").alias("row"))
-    marks = found.select(F.col("doc_id").alias("id"), F.col("text_crc32").alias("crc")).distinct()
+    marks = listed(found.select(F.col("doc_id").alias("id"), F.col("text_crc32").alias("crc")).distinct(), "marked-documents")
     same = (F.col("row.doc_id") == F.col("id")) & (F.crc32(F.coalesce(F.col("row.text").cast("string"), F.lit(""))) == F.col("crc"))
     return whole.join(marks, same, how).select("row.*")
