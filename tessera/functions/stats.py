@@ -18,20 +18,6 @@ def safe_div(a: Column, b: Column) -> Column:
     return F.when(b != 0, F.try_divide(a.cast("double"), b.cast("double")))
 
 
-def erfc(x: Column) -> Column:
-    """Complementary error function (Numerical Recipes' erfcc, relative error below 1.2e-7)."""
-    z = F.abs(x)
-    t = 1.0 / (1.0 + 0.5 * z)
-    poly = (
-        -z * z
-        - 1.26551223
-        + t * (1.00002368 + t * (0.37409196 + t * (0.09678418 + t * (-0.18628806 + t * (0.27886807
-        + t * (-1.13520398 + t * (1.48851587 + t * (-0.82215223 + t * 0.17087277))))))))
-    )
-    r = t * F.exp(poly)
-    return F.when(x >= 0, r).otherwise(2.0 - r)
-
-
 def pairwise_corr(df, cols) -> dict:
     """{(a, b): Pearson r over rows where both are non-null, None when undefined}, a before b.
 

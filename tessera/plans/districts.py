@@ -90,7 +90,10 @@ def knee(ks: list[int], costs: list[float]) -> int:
 
 
 def kmeans_elbow(spark: SparkSession, data_dir: str, k_max: int = 29) -> DataFrame:
-    """Within-cluster sum of squares for k = 1..k_max, the knee marked, with its refit cluster sizes."""
+    """Within-cluster sum of squares for k = 1..k_max, the knee marked.
+
+    The knee has a row for each district, with its cluster there; other k have one row.
+    """
     data = scaled_districts(spark, data_dir)
     n = data.count()
     ks = [k for k in range(1, k_max + 1) if k <= n]
@@ -99,4 +102,6 @@ def kmeans_elbow(spark: SparkSession, data_dir: str, k_max: int = 29) -> DataFra
     costs = [total_sum_of_squares(data)] + [fitted[k].summary.trainingCost for k in ks[1:]]
     chosen = knee(ks, costs)
     rows = [(k, float(c), k == chosen) for k, c in zip(ks, costs)]
-    return spark.createDataFrame(rows, "k int, inertia double, knee boolean")
+    curve = spark.createDataFrame(rows, "k int, inertia double, knee boolean")
+    placed = fitted[chosen].transform(data) if chosen in fitted else data.withColumn("prediction", F.lit(0))
+    return curve.join(_numbered(placed).withColumn("k", F.lit(chosen)), "k", "left")

@@ -116,23 +116,24 @@ def scale_best(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- passengers -----------------------------------------------------------------------------
 
 SURV_NUMERIC = ["pclass", "age_filled", "fare", "sib_sp", "parch", "family_size", "name_count", "name_word_count", "name_dr", "age_pclass", "cabin_bool"]
+SURV_FLAGS = {"name_dr", "cabin_bool"}  # mostly 0: fences would erase them
 SURV_TEXT = ["sex", "embarked", "title", "is_alone", "age_cat", "sex_cat"]
 
 
 def survival_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features, fence capping, mode fill, rare grouping, one-hot and scaling fitted on 70% of
     passengers; a 100-tree forest scores the 30% holdout. Holdout accuracy is written beside."""
-    p = passengers.passengers(spark, data_dir)
-    feats = passengers.survival_features(spark, data_dir)
-    data = p.select(passengers.KEY, passengers.LABEL, "sex", "embarked", "fare", "sib_sp", "parch", "pclass").join(
+    whole = passengers.passengers(spark, data_dir)
+    p = stratified_holdout(whole, passengers.KEY, passengers.LABEL, 0.3, 17).cache()
+    feats = passengers.survival_features(spark, data_dir, p.where("split = 'train'"))
+    split = p.select(passengers.KEY, "split", passengers.LABEL, "sex", "embarked", "fare", "sib_sp", "parch", "pclass").join(
         feats.drop("family_size").join(p.select(passengers.KEY, (F.col("sib_sp") + F.col("parch") + 1).alias("family_size")), passengers.KEY),
         passengers.KEY,
     ).cache()
-    split = stratified_holdout(data, passengers.KEY, passengers.LABEL, 0.3, 17).cache()
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     fm = outliers.fences(train, SURV_NUMERIC, 0.25, 0.75)
     med = quantile_table(train, SURV_NUMERIC, [0.5])
-    num = {c: F.coalesce(outliers.capped(c, fm[c]), F.lit(med[c][0.5])) for c in SURV_NUMERIC}
+    num = {c: F.coalesce(F.col(c) if c in SURV_FLAGS else outliers.capped(c, fm[c]), F.lit(med[c][0.5])) for c in SURV_NUMERIC}
     from tessera.operators.profile import long_text
 
     counts = long_text(train, SURV_TEXT).groupBy("column", "level").count().collect()

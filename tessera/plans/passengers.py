@@ -26,9 +26,11 @@ def with_title(p: DataFrame) -> DataFrame:
     return p.withColumn("title", first_group(F.col("name"), TITLE_PATTERN))
 
 
-def survival_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def survival_features(spark: SparkSession, data_dir: str, known: DataFrame | None = None) -> DataFrame:
+    """Cabin, name, title, family and age features; missing ages get the title's median among ``known`` passengers (default: all)."""
     p = with_title(passengers(spark, data_dir))
-    med = exact_quantiles(p.where(F.col("title").isNotNull()), ["age"], [0.5], by=["title"]).select(
+    ages = p if known is None else p.join(known.select(KEY), KEY, "left_semi")
+    med = exact_quantiles(ages.where(F.col("title").isNotNull()), ["age"], [0.5], by=["title"]).select(
         "title", F.col("value").alias("__title_age")
     )
     p = p.join(med, "title", "left")
