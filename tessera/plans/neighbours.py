@@ -55,9 +55,9 @@ def lof_filter(spark: SparkSession, data_dir: str, rank: int = 3, k: int = 20) -
 
 
 def approx_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Five neighbours per complete patient from a few nearby buckets only, distances exact."""
+    """Five neighbours per complete patient, nearly always the nearest, at a cost that grows with the rows only."""
     _, points = patient_points(spark, data_dir)
-    nb = neighbors.knn_join(points, points, k, exclude_self=True, exact=False, approx_partitions=6, approx_spread=4)
+    nb = neighbors.approximate_neighbours(points, k)
     return nb.select(F.col("qid").alias(KEY), F.col("rid").alias("neighbour_id"), "distance", F.col("rank").cast("int"))
 
 

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tessera.operators import neighbors
 from tessera.plans import clinical, neighbours, players
 from tests.conftest import sf_dir
 
@@ -55,17 +56,39 @@ def test_lof_matches_brute_force(spark, data):
     assert np.allclose([got[i] for i in ids], -lof, rtol=1e-9)
 
 
-def test_approx_recall(spark, data):
-    d, pdf, z = data
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_approx_recall(spark, size):
+    pdf, z = _patients(spark, sf_dir(size))
     ids = pdf.patient_id.to_numpy()
-    nb = _brute(z, ids, 5, exclude_self=True)
-    got = neighbours.approx_neighbours(spark, d).toPandas()
+    got = neighbours.approx_neighbours(spark, sf_dir(size)).toPandas()
+    assert (got.patient_id != got.neighbour_id).all() and not got.duplicated(["patient_id", "neighbour_id"]).any()
+    near = got.groupby("patient_id").neighbour_id.agg(set)
+    assert len(near) == len(ids) and (near.map(len) == 5).all()
     found = []
-    for i, (order, _) in enumerate(nb):
-        mine = set(got[got.patient_id == ids[i]].neighbour_id)
-        found.append(len(mine & set(ids[order])) / 5)
+    for i in range(0, len(ids), max(1, len(ids) // 500)):
+        row = np.sqrt(((z - z[i]) ** 2).sum(1))
+        row[i] = np.inf
+        found.append(len(near[ids[i]] & set(ids[np.lexsort((ids, row))[:5]])) / 5)
     assert np.mean(found) >= 0.9
-    assert (got.patient_id != got.neighbour_id).all()
+
+
+def _points(spark, x):
+    return spark.createDataFrame([(i, [float(c) for c in v]) for i, v in enumerate(x)], "id long, v array<double>")
+
+
+def test_joins_of_equal_and_few_points(spark):
+    rng = np.random.default_rng(3)
+    x = np.vstack([np.zeros((700, 3)), rng.normal(size=(500, 3)), [[50.0, 0, 0]]])
+    points = _points(spark, x)
+    got = neighbors.knn_join(points, points, 4, exclude_self=True).toPandas().sort_values(["qid", "rank"])
+    want = _brute(x, np.arange(len(x)), 4, exclude_self=True)
+    assert got.rid.tolist() == [int(r) for order, _ in want for r in order]
+    several = neighbors.approximate_neighbours(points, 4, leaf=50, piece=300).toPandas()
+    assert (several.groupby("qid").size() == 4).all() and several.qid.nunique() == len(x)
+    assert several[several.qid < 700].distance.max() == 0
+    for join in (lambda p: neighbors.knn_join(p, p, 4, exclude_self=True), lambda p: neighbors.approximate_neighbours(p, 4)):
+        assert join(_points(spark, x[700:703])).count() == 6
+        assert join(_points(spark, x[:1])).count() == 0 and join(points.limit(0)).count() == 0
 
 
 def test_salary_fill_matches_brute_force(spark):
