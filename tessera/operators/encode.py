@@ -1,29 +1,30 @@
 """Encoders with a fitted vocabulary: ordinal codes, one-hot columns and rare-level grouping.
 
-Fitting runs one grouping and keeps the sorted levels (bounded by distinct
-values). Applying is a projection: a literal map for vocabularies up to
-``MAP_LIMIT`` levels, otherwise a join with the vocabulary table.
+Fitting counts the levels of each column first. Columns with up to
+``MAP_LIMIT`` levels are encoded by a literal map in a projection. The levels
+of other columns are numbered and joined without leaving the executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.profile import long_text
+from tessera.session import job_dir
 
-MAP_LIMIT = 50_000
+MAP_LIMIT = 10_000
 
 
-def sorted_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Distinct non-null values per column as text, in binary (code point) order."""
-    got: dict[str, list[str]] = {c: [] for c in cols}
-    rows = long_text(df, cols).select("column", "level").distinct().collect()
-    if len(rows) > MAP_LIMIT:
-        raise ValueError(f"vocabulary of {len(rows)} levels is too large for a literal encoding")
-    for r in rows:
+def sorted_levels(df: DataFrame, cols: Sequence[str], most: int = MAP_LIMIT) -> dict[str, list[str]]:
+    """Distinct non-null values as text, in binary (code point) order, of each column with at most ``most`` of them."""
+    levels = long_text(df, cols).select("column", "level").distinct()
+    counts = {r["column"]: r["count"] for r in levels.groupBy("column").count().collect()}
+    small = [c for c in cols if counts.get(c, 0) <= most]
+    got: dict[str, list[str]] = {c: [] for c in small}
+    for r in levels.where(F.col("column").isin(small)).collect():
         got[r["column"]].append(r["level"])
     return {c: sorted(v) for c, v in got.items()}
 
@@ -40,6 +41,41 @@ def ordinal_codes(vocab: dict[str, list[str]]) -> dict[str, Column]:
     return out
 
 
+def numbered_levels(df: DataFrame, col: str) -> DataFrame:
+    """(level, code): the distinct values of ``col`` as text with their 0-based place in binary order.
+
+    Levels are sorted by ranges. A level's code is its place in its own range
+    plus the sizes of the ranges before. The sorted table is written, as both
+    parts must see the same ranges.
+    """
+    spark = df.sparkSession
+    levels = df.select(F.col(col).cast("string").alias("level")).where("level is not null").distinct()
+    path = job_dir(spark, "levels", fresh=True)
+    levels.orderBy("level").select("level", F.monotonically_increasing_id().alias("at")).write.parquet(path)
+    placed = spark.read.parquet(path)
+    part = F.shiftright("at", 33)
+    sizes = placed.groupBy(part.alias("part")).agg(F.count("*").alias("n"), F.min("at").alias("first"))
+    before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
+    starts = sizes.select("part", (before - F.col("first")).alias("shift"))
+    return placed.withColumn("part", part).join(starts, "part").select("level", (F.col("at") + F.col("shift")).alias("code"))
+
+
+def with_ordinal_codes(df: DataFrame, fit_on: DataFrame, cols: Sequence[str], most: int = MAP_LIMIT) -> DataFrame:
+    """``df`` with each of ``cols`` replaced by its 0-based code among the sorted levels of ``fit_on``.
+
+    Nulls and values that ``fit_on`` lacks get null. Codes are integers, or
+    longs for columns with more than ``most`` levels.
+    """
+    vocab = sorted_levels(fit_on, cols, most)
+    out = df.withColumns(ordinal_codes(vocab))
+    for c in cols:
+        if c not in vocab:
+            codes = numbered_levels(fit_on, c).select(F.col("level").alias("__level"), F.col("code").alias("__code"))
+            joined = out.join(codes, F.col(c).cast("string") == F.col("__level"), "left")
+            out = joined.withColumn(c, F.col("__code")).drop("__level", "__code")
+    return out
+
+
 def one_hot(vocab: dict[str, list[str]], drop_first: bool = False) -> dict[str, Column]:
     """0/1 column ``col_level`` per level; null and unseen values give zeros."""
     out = {}

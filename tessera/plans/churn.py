@@ -174,14 +174,13 @@ def encodable_columns(cur: DataFrame) -> list[str]:
 def churn_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_customers(spark, data_dir).cache()
     cols = encodable_columns(cur)
-    codes = encode.ordinal_codes(encode.sorted_levels(cur, cols))
-    return cur.select(KEY, *[codes[c].alias(c) for c in cols])
+    return encode.with_ordinal_codes(cur.select(KEY, *cols), cur, cols)
 
 
 def churn_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_customers(spark, data_dir).cache()
     cols = encodable_columns(cur)
-    vocab = {c: v for c, v in encode.sorted_levels(cur, cols).items() if 3 <= len(v) <= 10}
+    vocab = {c: v for c, v in encode.sorted_levels(cur, cols, most=10).items() if len(v) >= 3}
     dummies = encode.one_hot(vocab, drop_first=True)
     schema = "customer_id string, dummy string, value int"
     if not dummies:

@@ -71,8 +71,8 @@ def churn_prepare_fn(kind: str = "standard"):
         meds = quantile_table(train, CHURN_NUMERIC, [0.5, 0.07, 0.93])
         fill = {c: F.coalesce(F.col(c).cast("double"), F.lit(meds[c][0.5])) for c in CHURN_NUMERIC}
         clip = {c: F.when(F.col(c) < meds[c][0.07], F.lit(meds[c][0.07])).when(F.col(c) > meds[c][0.93], F.lit(meds[c][0.93])).otherwise(F.col(c)) for c in CHURN_NUMERIC}
-        codes = encode.ordinal_codes(encode.sorted_levels(train, CHURN_TEXT))
-        t2, o2 = (d.withColumns(fill).withColumns(clip).withColumns({c: codes[c].cast("double") for c in CHURN_TEXT}) for d in (train, other))
+        t2, o2 = (encode.with_ordinal_codes(d.withColumns(fill).withColumns(clip), train, CHURN_TEXT) for d in (train, other))
+        t2, o2 = (d.withColumns({c: F.col(c).cast("double") for c in CHURN_TEXT}) for d in (t2, o2))
         t2 = t2.na.fill(-1.0, subset=CHURN_TEXT)
         o2 = o2.na.fill(-1.0, subset=CHURN_TEXT)
         cols = [*CHURN_NUMERIC, *CHURN_TEXT]
