@@ -61,6 +61,16 @@ def centred(stats: tuple):
     return n, mx, my, sxx, sxy, syy
 
 
+def rescaled(stats: tuple, like: tuple) -> tuple:
+    """``stats`` as if every feature had been standardised by the means and deviations of the rows of ``like``."""
+    total, mean, _, spread, _, _ = centred(like)
+    sd = np.sqrt(np.clip(np.diag(spread), 0.0, None) / total)
+    sd = np.where(sd > 1e-12, sd, np.inf)  # constant features become 0
+    n, sx, sy, xtx, xty, yty = stats
+    moved = xtx - np.outer(mean, sx) - np.outer(sx, mean) + n * np.outer(mean, mean)
+    return n, (sx - n * mean) / sd, sy, moved / np.outer(sd, sd), (xty - mean * sy) / sd, yty
+
+
 def ols(stats: tuple) -> tuple[float, np.ndarray]:
     """Least squares with intercept: (intercept, coefficients)."""
     n, mx, my, sxx, sxy, _ = centred(stats)

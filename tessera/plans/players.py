@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.quantiles import quantile_table
@@ -225,38 +226,45 @@ def penalized_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, term string, coefficient double")
 
 
-def penalty_search(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 17) -> DataFrame:
-    """10-fold CV over ridge, lasso and elastic-net penalties from per-fold Gram matrices.
+def penalty_search(
+    spark: SparkSession, data_dir: str, folds: int = 10, steps: int = 1000, ratios: tuple = (0.1, 0.4, 0.5, 0.6, 0.8, 1.0), seed: int = 17
+) -> DataFrame:
+    """Cross-validated RMSE of every ridge, lasso and elastic-net penalty; ``best`` marks each model's lowest.
 
-    One grouped pass gives each fold's sufficient statistics; every setting is
-    then fitted on the other folds' sums and scored on the held-out fold's sums
-    without touching the rows again. Returns every setting's CV RMSE, best marked.
+    Penalties are ``steps`` even steps from 0 to 1, without 0. One grouped pass
+    gives each fold's sufficient statistics. A task then follows one path of
+    falling penalties for one fold: it standardises by the training folds
+    alone, fits on their sums and scores on the held-out sums, without touching
+    the rows again. The lasso is the elastic net of ratio 1.
     """
     from tessera.operators.sampling import stratified_folds
 
     p = players(spark, data_dir).where(F.col(LABEL).isNotNull()).withColumns(category_codes())
     feats = [*STATS, *CATEGORIES]
-    z, _ = standardised(p, feats)
-    z = stratified_folds(z, KEY, None, folds, seed)
-    parts = linear.gram(z, feats, LABEL, by="fold")
-    ids = sorted(parts)
-    alphas = np.linspace(0.01, 1.0, 125)
-    paths = [("ridge", 0.0), ("lasso", 1.0)] + [("elastic_net", r) for r in (0.1, 0.3, 0.5, 0.7, 0.9, 0.99)]
-    sq = {}
-    for f in ids:
-        train = linear.combine([parts[g] for g in ids if g != f])
-        for model, r in paths:
-            w = None
-            for a in alphas[::-1]:
-                if model == "ridge":
-                    b, w = linear.ridge(train, a)
-                else:
-                    b, w = linear.elastic_net_exact(train, a, r, w0=w)
-                sq.setdefault((model, float(a), r), []).append(np.sqrt(linear.predict_sse(parts[f], b, w) / parts[f][0]))
-    rows = [(m, a, r, float(np.mean(v))) for (m, a, r), v in sq.items()]
-    best = {}
-    for m, a, r, s in rows:
-        if m not in best or s < best[m][3]:
-            best[m] = (m, a, r, s)
-    out = [(m, a, r, s, best[m] == (m, a, r, s)) for m, a, r, s in rows]
-    return spark.createDataFrame(out, "model string, alpha double, l1_ratio double, cv_rmse double, best boolean")
+    z, _ = standardised(p, feats)  # only keeps the sums well conditioned
+    parts = linear.gram(stratified_folds(z, KEY, None, folds, seed), feats, LABEL, by="fold")
+    alphas = np.linspace(0, 1, steps)[:0:-1]
+
+    def scored(batches):
+        for batch in batches:
+            for fold, ratio in zip(batch["fold"], batch["l1_ratio"]):
+                others = linear.combine([part for f, part in parts.items() if f != fold])
+                train, held = linear.rescaled(others, others), linear.rescaled(parts[fold], others)
+                errors, w = [], None
+                for alpha in alphas:
+                    b, w = linear.elastic_net_exact(train, alpha, ratio, w0=w) if ratio else linear.ridge(train, alpha)
+                    errors.append(np.sqrt(max(linear.predict_sse(held, b, w), 0.0) / held[0]))
+                yield pd.DataFrame({"alpha": alphas, "l1_ratio": ratio, "rmse": errors})
+
+    paths = [(int(fold), float(ratio)) for fold in parts for ratio in sorted({0.0, 1.0, *ratios})]
+    tasks = spark.createDataFrame(paths, "fold int, l1_ratio double").repartition(max(1, len(paths)))
+    errors = tasks.mapInPandas(scored, "alpha double, l1_ratio double, rmse double")
+    means = errors.groupBy("alpha", "l1_ratio").agg(F.avg("rmse").alias("cv_rmse"))
+    models = (
+        F.when(F.col("l1_ratio") == 0, F.array(F.lit("ridge")))
+        .when((F.col("l1_ratio") == 1) & F.lit(1.0 in ratios), F.array(F.lit("lasso"), F.lit("elastic_net")))
+        .when(F.col("l1_ratio") == 1, F.array(F.lit("lasso")))
+        .otherwise(F.array(F.lit("elastic_net")))
+    )
+    place = F.row_number().over(Window.partitionBy("model").orderBy("cv_rmse", "alpha", "l1_ratio"))
+    return means.select(F.explode(models).alias("model"), "alpha", "l1_ratio", "cv_rmse").withColumn("best", place == 1)
