@@ -52,6 +52,14 @@ def test_spans_equal_a_plain_search(spark):
     assert [s["kind"] for s in found[4] if s["kind"] == "iban"] == ["iban"]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    numbers = ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"]
+    after = ["", " Please", " PLEASE PAY", " 2024", ", then", " A"]
+    rows = list(enumerate(f"to {number}{more}" for number in numbers for more in after))
+    masked = {r["doc_id"]: r["text"] for r in redacted(documents(spark, rows)).collect()}
+    assert [masked[i] for i, _ in rows] == [f"to <IBAN>{more}" for _ in numbers for more in after]
+
+
 def test_nearby_words_change_the_score(spark):
     found = personal_data(documents(spark, [(0, "my phone +1 555 010 9999"), (1, "version +1 555 010 9999"), (2, "see +1 555 010 9999")])).collect()
     scores = {r["doc_id"]: r["found"][0]["score"] for r in found}
