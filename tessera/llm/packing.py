@@ -48,6 +48,23 @@ def encoder(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=_SPECIAL)
 
 
+@lru_cache(maxsize=2)
+def thorough_encoder(path: str):
+    """The same vocabulary for texts that ``encoder`` refuses: those with a million blanks or more in a row."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """Ids of a text; ``path`` is the rank file, with the full tokenizer beside it."""
+    try:
+        return encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        ids = thorough_encoder(path.removesuffix(".tiktoken") + ".json").encode(text, add_special_tokens=False).ids
+        return np.array(ids, np.uint32)
+
+
 class Levels:
     """Open sequences by fill level; ``counts[level]`` of them are filled up to ``level``."""
 
@@ -86,7 +103,7 @@ class Levels:
 
 def _packed(path: str, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, levels = encoder(path), Levels(window)
+        levels = Levels(window)
         number = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
 
@@ -105,7 +122,7 @@ def _packed(path: str, window: int):
 
         for part in chunks(batches):
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                ids = np.append(bpe.encode_to_numpy(text or "", allowed_special="all"), np.uint32(END)).astype("<u4")
+                ids = np.append(token_ids(path, text or ""), np.uint32(END)).astype("<u4")
                 whole = len(ids) - len(ids) % window
                 for start in range(0, whole, window):
                     close([(doc_id, start, ids[start : start + window], len(ids))])

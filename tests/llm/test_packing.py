@@ -46,3 +46,9 @@ def test_a_piece_goes_where_the_sum_of_squares_grows_least():
             best = min(x for x in (best, int((after**2).sum())) if x is not None)
         levels.place(size, number)
         assert int((levels.counts**2).sum()) == best
+
+
+def test_a_million_blanks_are_packed(spark):
+    text = "a" + " " * 1_000_100 + "b"
+    rows = pack(documents(spark, [(1, text)])).orderBy("start").collect()
+    assert sum(r["length"] for r in rows) == rows[0]["doc_tokens"] > 1000
