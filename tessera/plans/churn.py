@@ -145,7 +145,8 @@ def charges_density(spark: SparkSession, data_dir: str, points: int = 200) -> Da
     """Gaussian kernel density of monthly charges per churn class, Scott's bandwidth, shared grid.
 
     Values are first counted per distinct charge, so the kernel work grows with
-    distinct charges times grid points, not with customers.
+    distinct charges times grid points, not with customers. A class whose charges
+    are all equal has no bandwidth, and a null density.
     """
     cur = current_customers(spark, data_dir).select(LABEL, F.col("monthly_charges").cast("double").alias("v")).where(
         F.col("v").isNotNull()
@@ -156,7 +157,7 @@ def charges_density(spark: SparkSession, data_dir: str, points: int = 200) -> Da
         return spark.createDataFrame([], schema)
     lo, hi = rng["lo"], rng["hi"]
     cls = cur.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s"))
-    cls = cls.where((F.col("n") >= 2)).withColumn("h", F.col("s") * F.pow(F.col("n"), -0.2))
+    cls = cls.where((F.col("n") >= 2)).withColumn("h", F.nullif(F.col("s") * F.pow(F.col("n"), -0.2), F.lit(0.0)))
     grid = F.array(*[F.struct(F.lit(i).alias("point"), F.lit(lo + i * (hi - lo) / (points - 1)).alias("x")) for i in range(points)])
     per_value = cur.groupBy(LABEL, "v").agg(F.count(F.lit(1)).alias("w"))
     spread = per_value.join(cls, LABEL).withColumn("g", F.explode(grid)).select(LABEL, "g.point", "g.x", "v", "w", "n", "h")

@@ -85,7 +85,7 @@ WHERE (SELECT count(DISTINCT {col}) FROM c) BETWEEN 3 AND 10 AND lv.level > (SEL
 CHARGES_DENSITY_SQL = f"""
 WITH c AS (SELECT churn, monthly_charges AS v FROM ({CURRENT_SQL}) x WHERE monthly_charges IS NOT NULL),
 r AS (SELECT min(v) lo, max(v) hi FROM c),
-k AS (SELECT churn, count(*) n, stddev_samp(v) * pow(count(*), -0.2) h FROM c GROUP BY churn HAVING count(*) >= 2),
+k AS (SELECT churn, count(*) n, nullif(stddev_samp(v) * pow(count(*), -0.2), 0) h FROM c GROUP BY churn HAVING count(*) >= 2),
 g AS (SELECT i AS point, lo + i * (hi - lo) / 199 AS x FROM range(200) t(i), r)
 SELECT k.churn, g.point::INT AS point, g.x,
        sum(exp(-pow((g.x - c.v) / k.h, 2) / 2)) / (any_value(k.n) * any_value(k.h) * sqrt(2 * pi())) AS density

@@ -134,9 +134,8 @@ FROM b GROUP BY column_name, outcome, bin, lo, hi
 
 MARKER_AUC_SQL = f"""
 WITH c AS ({CLEAN_PATIENTS_SQL}), l AS ({_long('c', MEASURES, 'outcome, ')}),
-x AS (SELECT * FROM l WHERE v IS NOT NULL),
-r AS (SELECT column_name, outcome, rank() OVER (PARTITION BY column_name ORDER BY v) +
-             (count(*) OVER (PARTITION BY column_name, v) - 1) / 2.0 AS rk FROM x)
+r AS (SELECT column_name, CASE WHEN v IS NOT NULL THEN outcome END AS outcome, rank() OVER (PARTITION BY column_name ORDER BY v NULLS LAST) +
+             (count(*) OVER (PARTITION BY column_name, v) - 1) / 2.0 AS rk FROM l)
 SELECT column_name, count_if(outcome = 1)::BIGINT AS positives, count_if(outcome <> 1)::BIGINT AS negatives,
        CASE WHEN count_if(outcome = 1) > 0 AND count_if(outcome <> 1) > 0 THEN
          (sum(CASE WHEN outcome = 1 THEN rk ELSE 0 END) - count_if(outcome = 1) * (count_if(outcome = 1) + 1) / 2.0)

@@ -4,8 +4,9 @@ import math
 
 from pyspark.sql import functions as F
 
-from tessera.operators.neighbors import lof
-from tessera.plans import districts, leaderboards
+from tessera.operators.neighbors import approximate_neighbours, lof
+from tessera.plans import churn, clinical, districts, leaderboards
+from tessera.sources.tables import read_table, table_path
 from tests.conftest import sf_dir
 
 
@@ -30,3 +31,26 @@ def test_survival_forest_beats_the_majority(spark):
     scored = leaderboards.survival_model(spark, sf_dir("sf0.01"))
     right, survived = scored.agg(F.avg((F.col("prediction") == F.col("survived")).cast("int")), F.avg("survived")).first()
     assert right >= max(survived, 1 - survived) and scored.filter("probability between 0 and 1").count() == scored.count()
+
+
+def test_approximate_neighbours_of_repeated_points(spark):
+    rows = [(100 * copy + i, [float(i), float(i % 3)]) for i in range(20) for copy in range(30)]
+    found = approximate_neighbours(spark.createDataFrame(rows, "id long, v array<double>"), 5).collect()
+    by_id = {i: sorted((r["rank"], r["rid"], r["distance"]) for r in found if r["qid"] == i) for i, _ in rows}
+    for i, _ in rows:
+        equal = sorted(j for j, _ in rows if j % 100 == i % 100 and j != i)[:5]
+        assert by_id[i] == [(rank, j, 0.0) for rank, j in enumerate(equal, start=1)]
+
+
+def test_density_of_equal_charges_is_null(spark, tmp_path):
+    flat = F.when(F.col("churn") == "Yes", 50.0).otherwise(F.col("monthly_charges"))
+    read_table(spark, sf_dir("sf0.001"), "subscribers").withColumn("monthly_charges", flat).write.parquet(table_path(str(tmp_path), "subscribers"))
+    found = churn.charges_density(spark, str(tmp_path)).groupBy("churn").agg(F.count("*").alias("n"), F.count("density").alias("known"))
+    assert {r["churn"]: (r["n"], r["known"]) for r in found.collect()} == {"Yes": (200, 0), "No": (200, 200)}
+
+
+def test_a_measure_without_values_has_a_null_auc(spark, tmp_path):
+    empty = F.lit(None).cast("double")
+    read_table(spark, sf_dir("sf0.001"), "patients").withColumn("bmi", empty).write.parquet(table_path(str(tmp_path), "patients"))
+    found = {r["column_name"]: (r["positives"], r["negatives"], r["auc"]) for r in clinical.marker_auc(spark, str(tmp_path)).collect()}
+    assert sorted(found) == sorted(clinical.MEASURES) and found["bmi"] == (0, 0, None)
