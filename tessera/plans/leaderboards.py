@@ -198,6 +198,26 @@ def price_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     return pred.select(homes.KEY, F.exp("score").alias("predicted_price"))
 
 
+def price_adaboost(spark: SparkSession, data_dir: str, rounds: int = 50) -> DataFrame:
+    """Predict house prices by adaptive boosting of small trees, fitted on four fifths of the training homes.
+
+    ``split`` is ``validation`` for the other fifth and ``test`` for homes without a known price.
+    """
+    all_homes = homes.homes(spark, data_dir)
+    priced = all_homes.where((F.col(homes.SPLIT) == "train") & F.col(homes.LABEL).isNotNull())
+    cut = plain_holdout(priced.select(homes.KEY), homes.KEY, 0.2, 17).cache()
+    train = priced.join(cut.where("split = 'train'"), homes.KEY, "left_semi")
+    wide, names = homes.price_inputs(spark, data_dir, train)
+    data = learners.assemble(wide, names).select(homes.KEY, homes.LABEL, "features").cache()
+    fitted_on = learners.for_fitting(data.join(cut.where("split = 'train'"), homes.KEY, "left_semi"), data.count())
+    trees = learners.adaboost_regressor(fitted_on, homes.LABEL, homes.KEY, rounds)
+    split = F.coalesce(F.when(F.col("split") == "test", "validation").otherwise(F.col("split")), F.lit("test"))
+    placed = data.join(cut, homes.KEY, "left").withColumn("split", split)
+    if not trees:
+        return placed.select(homes.KEY, "split", homes.LABEL, F.lit(None).cast("double").alias("predicted_price"))
+    return learners.weighted_median(trees, placed, "predicted_price").select(homes.KEY, "split", homes.LABEL, "predicted_price")
+
+
 # ---- players --------------------------------------------------------------------------------
 
 def pc_regression(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 17) -> DataFrame:

@@ -87,13 +87,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str, na_is_missing: bool = True) -> DataFrame:
-    """Read a delivered CSV file of one of the tables with its declared schema.
+DAMAGED = "damaged_record"
+NO_VALUE = "\ue000no value\ue000"  # stands for an unquoted empty field while reading, as Spark would take a quoted one for the same
+# How delivered CSV files are written: quotes are doubled, texts keep their blanks and line breaks, times their microseconds.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
 
-    ``na_is_missing`` reads the text NA as a missing value; tables in which NA
-    is a real level (such as the house records) pass False.
+
+def read_csv_table(spark: SparkSession, path: str, name: str, na_is_missing: bool = True) -> DataFrame:
+    """Read delivered CSV files of one of the tables with its declared schema.
+
+    Columns go by their position, whatever the header calls them. An empty field
+    is missing, a quoted empty one is an empty text. A record with a value of the
+    wrong type or with too few or too many fields has its text in the column
+    ``damaged_record``, which is null for all others; read all columns together,
+    as Spark only looks at those it needs. ``na_is_missing`` reads the text NA
+    as a missing value; tables in which NA is a real text pass False.
     """
-    reader = spark.read.option("header", True).schema(SCHEMAS[name])
-    if na_is_missing:
-        reader = reader.option("nullValue", "NA")
-    return reader.csv(path)
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField(DAMAGED, T.StringType())])
+    reader = spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True, columnNameOfCorruptRecord=DAMAGED)
+    return reader.option("nullValue", "NA" if na_is_missing else NO_VALUE).csv(path)
