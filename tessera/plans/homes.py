@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.quantiles import exact_quantiles, quantile_table
+from tessera.operators.neighbors import neighbour_fills
 from tessera.operators.profile import INTEGER_TYPES, NUMERIC_TYPES, long_text, string_columns
 from tessera.sources import store
 from tessera.sources.tables import read_table
@@ -140,6 +141,13 @@ def frontage_by_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def homes_knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A value for every missing number of a home, from the five most similar homes that have it."""
+    h = homes(spark, data_dir)
+    numbers = [f.name for f in h.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in (KEY, LABEL)]
+    return neighbour_fills(h, KEY, numbers)
+
+
 def homes_rare_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     train = training_homes(spark, data_dir)
     cols = string_columns(train, exclude=(SPLIT,))

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tessera.operators import neighbors
-from tessera.plans import clinical, neighbours, players
+from tessera.plans import clinical, homes, neighbours, players
 from tests.conftest import sf_dir
 
 
@@ -104,3 +104,42 @@ def test_salary_fill_matches_brute_force(spark):
         dist = np.sqrt(((z[paid] - z[i]) ** 2).sum(1))
         order = np.lexsort((ids[paid], dist))[:5]
         assert np.isclose(got[ids[i]], pdf.salary.to_numpy()[paid][order].mean())
+
+
+def _scaled_distance(x, y):
+    both = ~np.isnan(x) & ~np.isnan(y)
+    return np.sqrt(len(x) / both.sum() * ((x[both] - y[both]) ** 2).sum()) if both.any() else np.inf
+
+
+def test_points_with_missing_coordinates_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 6, size=(1500, 4)).astype(float)  # many ties
+    x[rng.random(x.shape) < 0.15] = np.nan
+    rows = [(i, [None if np.isnan(c) else float(c) for c in v]) for i, v in enumerate(x)]
+    points = spark.createDataFrame(rows, "id long, v array<double>")
+    near = neighbors.knn_join(points.where("id % 25 = 0"), points, 6, exclude_self=True).toPandas().sort_values(["qid", "rank"])
+    for i in range(0, len(x), 25):
+        want = sorted((_scaled_distance(x[i], x[j]), j) for j in range(len(x)) if j != i)[:6]
+        got = near[near.qid == i]
+        assert got.rid.tolist() == [j for _, j in want] and np.allclose(got.distance, [d for d, _ in want])
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_missing_house_values_come_from_similar_homes(spark, size):
+    pdf = homes.homes(spark, sf_dir(size)).toPandas().sort_values("home_id", ignore_index=True)
+    raw = pdf.select_dtypes("number").drop(columns=["home_id", "sale_price"]).astype(float)
+    x = ((raw - raw.min()) / (raw.max() - raw.min()).replace(0, 1)).to_numpy()
+    got = {(r.home_id, r.column_name): r.value for r in homes.homes_knn_impute(spark, sf_dir(size)).collect()}
+    lacking = np.argwhere(np.isnan(x))
+    assert len(got) == len(lacking) > 0
+    for i, c in lacking:
+        donors = [j for j in range(len(x)) if not np.isnan(x[j, c])]
+        near = sorted((round(_scaled_distance(x[i], x[j]), 12), j) for j in donors)[:5]
+        assert np.isclose(got[pdf.home_id[i], raw.columns[c]], raw.iloc[[j for _, j in near], c].mean())
+
+
+def test_a_column_without_values_is_filled_with_null(spark):
+    rows = spark.createDataFrame([(1, 2.0, None), (2, None, None), (3, 4.0, None)], "id long, a double, b double")
+    found = neighbors.neighbour_fills(rows, "id", ["a", "b"])
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "b", None), (2, "a", 3.0), (2, "b", None), (3, "b", None)]
+    assert neighbors.neighbour_fills(rows.limit(0), "id", ["a", "b"]).count() == 0
