@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 import pytest
 
 from tessera.operators import neighbors
@@ -143,3 +144,17 @@ def test_a_column_without_values_is_filled_with_null(spark):
     found = neighbors.neighbour_fills(rows, "id", ["a", "b"])
     assert sorted(tuple(r) for r in found.collect()) == [(1, "b", None), (2, "a", 3.0), (2, "b", None), (3, "b", None)]
     assert neighbors.neighbour_fills(rows.limit(0), "id", ["a", "b"]).count() == 0
+
+
+def test_a_query_meets_only_the_points_around_it(monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 60, size=(20_000, 3)).astype(float)  # many ties
+    asked, met, candidates = x[:300], [], neighbors._candidates
+    monkeypatch.setattr(neighbors, "_candidates", lambda q, y, theta: met.append(len(q) * len(y)) or candidates(q, y, theta))
+    leaves = neighbors._leaves(pd.DataFrame({"id": np.arange(len(x)), "v": list(x)}))
+    row, rid, distance = neighbors._nearest(leaves, asked, np.full(len(asked), np.nan), 5)
+    for i, q in enumerate(asked):
+        d = np.sqrt(((x - q) ** 2).sum(1))
+        order = np.lexsort((np.arange(len(x)), d))[:5]
+        assert rid[row == i].tolist() == order.tolist() and np.allclose(distance[row == i], d[order])
+    assert sum(met) < 0.25 * len(asked) * len(x)
