@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from tessera.operators import neighbors
@@ -158,3 +159,29 @@ def test_a_query_meets_only_the_points_around_it(monkeypatch):
         order = np.lexsort((np.arange(len(x)), d))[:5]
         assert rid[row == i].tolist() == order.tolist() and np.allclose(distance[row == i], d[order])
     assert sum(met) < 0.25 * len(asked) * len(x)
+
+
+def test_missing_coordinates_do_not_make_all_points_candidates():
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(2_000, 6))
+    x[rng.random(x.shape) < 0.2] = np.nan
+    x += 1e4  # far from the origin
+    asked, theta = x[:200], np.full(200, 1.0)
+    points = pd.DataFrame({"id": np.arange(len(x)), "v": list(x)})
+    near, seen = set(), 0
+    leaves = neighbors._leaves(points)[0]
+    for leaf in leaves:
+        row, column = neighbors._candidates(asked, leaf, theta)
+        near |= set(zip(row.tolist(), leaf.ids[column].tolist()))
+        seen += len(row)
+    d = neighbors._distances(asked[:, None], x)
+    assert set(zip(*(at.tolist() for at in np.nonzero(d <= 1.0)))) <= near and seen < 0.2 * d.size
+
+
+def test_a_box_answers_with_one_row_for_each_query():
+    x = np.arange(40.0).reshape(-1, 1)
+    leaves = neighbors._leaves(pd.DataFrame({"id": np.arange(40), "v": list(x)}))
+    asked = x[[3, 20, 39]] + 0.1
+    nearest = neighbors._nearest(leaves, asked, np.array([1.5, 0.05, 1.5]), 5)
+    found = neighbors._found(pa.array([7, 8, 9]), asked, *nearest, 5).to_pylist()
+    assert [(r["id"], [one["rid"] for one in r["near"]]) for r in found] == [(7, [3, 4, 2]), (9, [39, 38])]
