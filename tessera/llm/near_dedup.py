@@ -10,16 +10,19 @@ Signatures are cut into bands. Documents that share a band are first compared
 with two of its members: the one that shares most bands with others, which is
 the original where copies were changed in different places, and one at random.
 Those that are similar enough by an exact comparison of shingle sets are linked;
-linked documents form a class. Where a band then still holds several classes, its
-members are put in the order of their further bands, so that the most similar
-ones stand together, and each is compared with its neighbours in that order. All
-members of a small band meet that way, and those of a large one the likeliest
-partners, so that the work grows with the number of documents only.
+linked documents form a class. Where a band then still holds several classes, all
+its members of different classes are compared, so that no link within a band is
+lost. Members are put in the order of their further bands, so that the most similar
+ones stand together, and first compared with their neighbours. All members of a
+small band meet that way. A large one is left with few classes, and so with few
+pairs that have not met. Only where many members of a band are all unlike does the
+work grow with their pairs; it is then cut into blocks of bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 FURTHER = 4  # bands by which the members of a band are ordered
 BLOCK = 64  # neighbours in that order that are compared at once
+CELL = 256  # members of a large band that meet as many others at once
 CHUNK = 1 << 20  # bytes of text signed at once, each of which needs about a hundred
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -168,9 +172,11 @@ def near_duplicates(
     sources = marked(named.select("node", "text"), F.col("node"), shared.select("node")).filter("likely").select("node", "text")
     sets = stored(sources.mapInArrow(_sets(width), "node binary, shingles array<int>").dropDuplicates(["node"]), "shingles")
     links = _links(pairs, sets, similarity)
-    blocks = _mixed_blocks(shared, texts, components(links))
-    more = blocks.join(sets, "node").groupBy("block").applyInArrow(_block_links(similarity), "a binary, b binary")
-    links = links.union(stored(more.distinct(), "more-links"))
+    mixed = _mixed(shared.filter("n > 2"), components(links))  # two members have met
+    links = links.union(_links_within(_neighbour_blocks(mixed, texts), sets, similarity))
+    large = shared.filter(F.col("n") > BLOCK // 2)
+    if not large.isEmpty():
+        links = links.union(_links_within(_cell_blocks(_mixed(large, components(links))), sets, similarity))
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     labels = components(links).join(degrees, "node")
     groups = texts.select("node", "low", "n").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -199,26 +205,67 @@ def _links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _mixed_blocks(shared: DataFrame, texts: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts to be compared with each other: ``block``, ``node`` and ``root``, with several roots in each block."""
+def _links_within(blocks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links between the texts of each block that hold its classes together."""
+    found = blocks.join(sets, "node").groupBy("block").applyInArrow(_block_links(similarity), "a binary, b binary")
+    return stored(found.distinct(), "more-links")
+
+
+def _mixed(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``shared`` whose band holds several classes, with the class of each text as ``root``."""
     classed = shared.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
     several = classed.groupBy("band").agg(F.min("root").alias("one"), F.max("root").alias("other")).filter("one != other").select("band")
+    return stored(classed.join(several, "band"), "mixed-bands")
+
+
+def _neighbour_blocks(mixed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Texts with their neighbours in the order of their bands: ``block``, ``node`` and ``root``, with several roots in each block.
+
+    The members of a band of up to ``BLOCK // 2`` texts all stand in one block.
+    """
     further = F.expr(f"slice(concat(bands, bands), CAST(array_position(bands, band) AS INT) + 1, {FURTHER})")
-    ordered = stored(classed.join(several, "band").join(texts.select("node", "bands"), "node").select("band", further.alias("further"), "node", "root"), "open-bands")
+    ordered = stored(mixed.join(texts.select("node", "bands"), "node").select("band", "n", further.alias("further"), "node", "root"), "open-bands")
     parts = int(ordered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_order = ordered.repartitionByRange(parts, "band", "further", "node").sortWithinPartitions("band", "further", "node")
+    cut = F.when(F.col("n") > BLOCK // 2, F.struct("further", "node"))  # only large bands may be spread over partitions
+    in_order = ordered.repartitionByRange(parts, "band", cut).sortWithinPartitions("band", "further", "node")
     return stored(in_order.select("node", "root").mapInArrow(_blocks, "block long, node binary, root binary"), "blocks")
 
 
+def _cell_blocks(mixed: DataFrame) -> DataFrame:
+    """Blocks in which any two texts meet that share a band but no class: ``block``, ``node`` and ``root``.
+
+    The texts of a band are cut into cells of about ``CELL``, and any two cells
+    make a block. A large class has cells of its own, which do not meet each other.
+    """
+    shared_home = F.unhex(F.lit(""))
+    classes = mixed.groupBy("band", "root").agg(F.count("*").alias("texts"))
+    homes = classes.withColumn("home", F.when(F.col("texts") > CELL, F.col("root")).otherwise(shared_home))
+    sizes = homes.groupBy("band", "home").agg(F.ceil(F.sum("texts") / CELL).alias("cells"))
+    cell = F.struct("home", F.pmod(F.xxhash64("node"), F.col("cells")).alias("number")).alias("cell")
+    placed = stored(mixed.join(homes, ["band", "root"]).join(sizes, ["band", "home"]).select("band", "node", "root", cell), "cells")
+    cells = placed.select("band", "cell").distinct()
+    met = cells.join(cells.select("band", F.col("cell").alias("other")), "band").filter(
+        (F.col("cell") <= F.col("other")) & ((F.col("cell.home") != F.col("other.home")) | (F.col("cell.home") == shared_home))
+    )
+    blocks = met.select("band", F.xxhash64("band", "cell", "other").alias("block"), F.explode(F.array_distinct(F.array("cell", "other"))).alias("cell"))
+    return placed.join(blocks, ["band", "cell"]).select("block", "node", "root")
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of rows that follow each other, each half in the one before, where they hold several roots."""
-    number = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for first in range(0, max(1, batch.num_rows - BLOCK // 2), BLOCK // 2):
-            rows = batch.slice(first, BLOCK)
-            if len(pc.unique(rows.column("root"))) > 1:
+    number, step, rest = TaskContext.get().partitionId() << 32, BLOCK // 2, None
+    for batch in chain(batches, [None]):
+        rows = rest if batch is None else batch if rest is None else pa.concat_batches([rest, batch])
+        if rows is None:
+            return
+        first = 0
+        while first + BLOCK <= rows.num_rows or (batch is None and first < rows.num_rows):
+            block = rows.slice(first, BLOCK)
+            if len(pc.unique(block.column("root"))) > 1:
                 number += 1
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(rows.num_rows, number)), *rows.columns], ["block", "node", "root"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(block.num_rows, number)), *block.columns], ["block", "node", "root"])
+            first += step
+        rest = rows.slice(first)
 
 
 def _block_links(similarity: float):
@@ -241,7 +288,8 @@ def _block_links(similarity: float):
             has[text[part], number[part] - low] = 1
             both += has @ has.T
         root = rows["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
-        alike = np.argwhere(np.triu(both >= similarity * (sizes[:, None] + sizes - both), 1))
+        apart = root[:, None] != root
+        alike = np.argwhere(np.triu(apart & (both >= similarity * (sizes[:, None] + sizes - both)), 1))
         links = []
         for i, j in alike:
             if root[i] != root[j]:

@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from tessera.llm.near_dedup import dart_signatures, keep_first, near_duplicates
+from tessera.llm.near_dedup import BANDS, CELL, ROWS, _cell_blocks, _links_within, _neighbour_blocks, band_keys, dart_signatures, keep_first, near_duplicates
+from tessera.llm.words import shingles, split_words, word_hashes
 
 from .rows import documents, odd, prose
 
@@ -42,6 +44,43 @@ def test_no_link_of_a_band_is_missed_without_an_original(spark):
     sets = [{tuple(w[i : i + 5]) for i in range(196)} for w in words]
     alike = [(i, j) for i in range(400) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])]
     assert len(alike) > 500 and sum(found[i] != found[j] for i, j in alike) <= 0.002 * len(alike)
+    hashed = [split_words(pa.array([text]), plain=True) for text in texts]
+    signed = np.concatenate([dart_signatures(shingles(word_hashes(w), w.starts, 5)[0], None, np.array([0, 196]), BANDS * ROWS) for w in hashed])
+    keys = band_keys(signed, BANDS, ROWS)
+    assert all(found[i] == found[j] for i, j in alike if (keys[i] == keys[j]).any())
+
+
+def test_texts_of_a_large_band_all_meet(spark):
+    texts = {i.to_bytes(2): np.arange(100, dtype=np.int32) + 1000 * i for i in range(900)}
+    texts[(899).to_bytes(2)] = np.append(texts[(3).to_bytes(2)][:95], [-1])  # made-up shingles, alike in one pair only
+    root = lambda i: (10 if 10 <= i < 500 else i).to_bytes(2)  # one class is large
+    mixed = spark.createDataFrame([(7, i.to_bytes(2), root(i)) for i in range(900)], "band long, node binary, root binary")
+    blocks = _cell_blocks(mixed).toPandas()
+    members = [set(map(bytes, nodes)) for nodes in blocks.groupby("block")["node"].agg(list)]
+    assert max(map(len, members)) < 4 * CELL
+    met = np.zeros((900, 900), bool)
+    for block in members:
+        at = [int.from_bytes(node) for node in block]
+        met[np.ix_(at, at)] = True
+    own = np.array([int.from_bytes(root(i)) for i in range(900)])
+    assert met[own[:, None] != own].all()
+    sets = spark.createDataFrame([(node, values.tolist()) for node, values in texts.items()], "node binary, shingles array<int>")
+    links = _links_within(_cell_blocks(mixed), sets, 0.8).collect()
+    assert [(int.from_bytes(r["a"]), int.from_bytes(r["b"])) for r in links] == [(3, 899)]
+
+
+def test_small_bands_are_not_cut(spark):
+    rows = [(band, 20, bytes([i]) + band.to_bytes(2), band * i) for band in range(700) for i in range(20)]
+    mixed = spark.createDataFrame([(*row[:3], row[2]) for row in rows], "band long, n int, node binary, root binary")
+    texts = spark.createDataFrame([(row[2], [row[0], row[3]]) for row in rows], "node binary, bands array<long>")
+    together, size = {}, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(size)
+    spark.conf.set(size, 70)  # bands go on in the next batch
+    blocks = _neighbour_blocks(mixed, texts).collect()
+    spark.conf.set(size, usual)
+    for r in blocks:
+        together.setdefault((r["block"], bytes(r["node"][1:])), set()).add(bytes(r["node"]))
+    assert {band for (_, band), nodes in together.items() if len(nodes) == 20} == {band.to_bytes(2) for band in range(700)}
 
 
 def test_odd_rows_and_an_empty_table(spark):
