@@ -172,16 +172,19 @@ def near_duplicates(
     sources = marked(named.select("node", "text"), F.col("node"), shared.select("node")).filter("likely").select("node", "text")
     sets = stored(sources.mapInArrow(_sets(width), "node binary, shingles array<int>").dropDuplicates(["node"]), "shingles")
     links = _links(pairs, sets, similarity)
-    mixed = _mixed(shared.filter("n > 2"), components(links))  # two members have met
-    links = links.union(_links_within(_neighbour_blocks(mixed, texts), sets, similarity))
+    classes = components(links)
+    blocks = _neighbour_blocks(_mixed(shared.filter("n > 2"), classes), texts)  # two members have met
+    more = _links_within(blocks, sets, similarity)
+    links, classes = links.union(more), _merged(classes, more)
     large = shared.filter(F.col("n") > BLOCK // 2)
     if not large.isEmpty():
-        links = links.union(_links_within(_cell_blocks(_mixed(large, components(links))), sets, similarity))
+        more = _links_within(_cell_blocks(_mixed(large, classes)), sets, similarity)
+        links, classes = links.union(more), _merged(classes, more)
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    labels = components(links).join(degrees, "node")
+    labels = classes.join(degrees, "node")
     groups = texts.select("node", "low", "n").join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = groups.groupBy("root").agg(F.min("low").alias("class_id"), F.sum("n").alias("class_size"))
-    by_node = groups.join(classes, "root").select("node", "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links"))
+    named_classes = groups.groupBy("root").agg(F.min("low").alias("class_id"), F.sum("n").alias("class_size"))
+    by_node = groups.join(named_classes, "root").select("node", "class_id", "class_size", F.coalesce("links", F.lit(0)).alias("links"))
     alone = rows_in.filter("text is null").selectExpr(
         "doc_id", "doc_id AS class_id", "1L AS class_size", "0L AS links", "CAST(NULL AS BIGINT) AS text_crc32"
     )
@@ -211,6 +214,16 @@ def _links_within(blocks: DataFrame, sets: DataFrame, similarity: float) -> Data
     return stored(found.distinct(), "more-links")
 
 
+def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` (``node`` and ``root``) with those that ``links`` connect made one; only their roots are searched."""
+    ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    known = stored(classes.join(ends, "node", "full").select("node", F.coalesce("root", "node").alias("root")), "classes")
+    root_of = lambda end: known.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
+    between = links.join(root_of("a"), "a").join(root_of("b"), "b").select(F.col("a_root").alias("a"), F.col("b_root").alias("b"))
+    lowest = components(between).select(F.col("node").alias("root"), F.col("root").alias("lowest"))
+    return stored(known.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")), "classes")
+
+
 def _mixed(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``shared`` whose band holds several classes, with the class of each text as ``root``."""
     classed = shared.join(labels, "node", "left").withColumn("root", F.coalesce("root", "node"))

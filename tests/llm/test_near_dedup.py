@@ -3,7 +3,8 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from tessera.llm.near_dedup import BANDS, CELL, ROWS, _cell_blocks, _links_within, _neighbour_blocks, band_keys, dart_signatures, keep_first, near_duplicates
+from tessera.llm.components import components
+from tessera.llm.near_dedup import BANDS, CELL, ROWS, _cell_blocks, _links_within, _merged, _neighbour_blocks, band_keys, dart_signatures, keep_first, near_duplicates
 from tessera.llm.words import shingles, split_words, word_hashes
 
 from .rows import documents, odd, prose
@@ -83,6 +84,13 @@ def test_small_bands_are_not_cut(spark):
     assert {band for (_, band), nodes in together.items() if len(nodes) == 20} == {band.to_bytes(2) for band in range(700)}
 
 
+def test_classes_merge_as_if_searched_at_once(spark):
+    name = lambda pairs: spark.createDataFrame([(a.to_bytes(1), b.to_bytes(1)) for a, b in pairs], "a binary, b binary")
+    first, more = [(1, 2), (2, 3), (5, 6), (8, 9)], [(3, 6), (6, 7), (10, 11)]
+    merged = _merged(components(name(first)), name(more))
+    assert sorted(merged.collect()) == sorted(components(name(first + more)).select("node", "root").collect())
+
+
 def test_odd_rows_and_an_empty_table(spark):
     docs = documents(spark, odd())
     found = {r["doc_id"]: r for r in near_duplicates(docs).collect()}
