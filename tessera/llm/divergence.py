@@ -28,7 +28,7 @@ LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 SOURCES_A_BLOCK, TERMS_A_BLOCK = 32, 4096
 WHOLE = 1_000_000_000
-CHUNK = 32 << 20  # bytes of text counted at once
+CHUNK = 4 << 20  # bytes of text counted at once; counting takes about ten times as much memory
 
 
 def _letters() -> np.ndarray:

@@ -1,7 +1,10 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tessera.llm import divergence as module
@@ -60,3 +63,15 @@ def test_top_terms_and_empty_tables(spark):
     table = spark.createDataFrame(texts(4, seed=2), "text string, lang string, source string")
     assert sorted(map(tuple, divergence(table, top=5).collect())) == plain(texts(4, seed=2), top=5)
     assert divergence(table.limit(0)).count() == 0
+
+
+def test_counting_many_texts_takes_little_memory():
+    size = 3000  # texts of about 10 KB, with words made up for the test
+    text = pa.array([" ".join(f"w{chr(97 + (i + j) % 26)}" for j in range(2500)) for i in range(size)])
+    batch = pa.RecordBatch.from_arrays([text, pa.array(["en"] * size), pa.array([f"s{i % 3}" for i in range(size)])], ["text", "lang", "source"])
+    tracemalloc.start()
+    try:
+        total = sum(pc.sum(part["n"]).as_py() for part in module._counted(iter([batch])))
+        assert total == size * 2500 and tracemalloc.get_traced_memory()[1] < 120 << 20
+    finally:
+        tracemalloc.stop()
