column_profile: group on one narrow value instead of all columns

Symptom: Counting distinct values of every column at once filled a task's memory and spilled to disk on large tables.
Evidence: The plan copied each row once per column and grouped on all columns together, with a counter for each; over 0.11 GB one task held 403 MB and the query took 638 CPU seconds a GB.
Fix: Turn each table into rows of column position and value, one value column per type, and group on those in the same single scan.
Effect: at 1 GB of input CPU 1782 -> 662 s, shuffle 1.41 -> 1.58 GB, spill 1.31 -> 0.00 GB, read 1.10 -> 1.10 GB, longest task 49 -> 19 s, peak JVM execution memory of a task 918 -> 839 MB; at 6 GB of input CPU 7796 -> 3704 s, shuffle 7.95 -> 7.52 GB, spill 8.80 -> 3.85 GB, read 6.60 -> 6.60 GB, longest task 100 -> 51 s, peak JVM execution memory of a task 1242 -> 1174 MB; with hot keys, at 1 GB of input CPU 1500 -> 808 s, shuffle 1.40 -> 1.56 GB, spill 1.30 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 39 -> 29 s, peak JVM execution memory of a task 918 -> 839 MB.

@@ -8,6 +8,8 @@ Results are keyed by column name and bounded by columns and levels.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,28 +39,43 @@ def _explode_rows(row_df: DataFrame, structs: list[Column]) -> DataFrame:
     return row_df.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
+def typed_values(df: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per column and row of ``df``: the column's position and its value, and the names of the value columns.
+
+    There is one value column per type, null for columns of other types, so values
+    keep their type and the rows stay narrow however many columns ``df`` has.
+    """
+    kinds = [T.LongType() if isinstance(f.dataType, INTEGER_TYPES) else f.dataType for f in df.schema.fields]
+    held = list(dict.fromkeys(kinds))
+    cells = []
+    for i, (c, kind) in enumerate(zip(df.columns, kinds)):
+        cells += [F.lit(i), *[(F.col(c) if k == kind else F.lit(None)).cast(k) for k in held]]
+    names = [f"value{i}" for i in range(len(held))]
+    return df.select(F.stack(F.lit(len(kinds)), *cells).alias("position", *names)), names
+
+
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, column_name, data_type, n_rows, non_null, nulls, n_distinct), one pass."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"__nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"__nd{i}"))
-    wide = df.agg(*aggs)
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    structs = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(c).alias("column_name"),
-            F.lit(types[c]).alias("data_type"),
-            F.col("__n").alias("n_rows"),
-            F.col(f"__nn{i}").alias("non_null"),
-            (F.col("__n") - F.col(f"__nn{i}")).alias("nulls"),
-            F.col(f"__nd{i}").alias("n_distinct"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return _explode_rows(wide, structs)
+    values, names = typed_values(df)
+    known = reduce(or_, [F.col(v).isNotNull() for v in names])
+    counts = values.groupBy("position", *names).count().select("position", "count", known.alias("known"))
+    # A table without rows still lists its columns.
+    listed = df.sparkSession.range(0, len(df.columns), 1, 1).select("id", F.lit(0), F.lit(False))
+    found = counts.union(listed).groupBy("position").agg(
+        F.sum("count").alias("n_rows"),
+        F.sum(F.when(F.col("known"), F.col("count")).otherwise(0)).alias("non_null"),
+        F.count_if("known").alias("n_distinct"),
+    )
+    of_column = lambda texts: F.array(*map(F.lit, texts))[F.col("position")]
+    return found.select(
+        F.lit(table_name).alias("table_name"),
+        of_column(df.columns).alias("column_name"),
+        of_column(f.dataType.simpleString() for f in df.schema.fields).alias("data_type"),
+        "n_rows",
+        "non_null",
+        (F.col("n_rows") - F.col("non_null")).alias("nulls"),
+        "n_distinct",
+    )
 
 
 def duplicate_rows(df: DataFrame, table_name: str) -> DataFrame:
