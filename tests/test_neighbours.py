@@ -58,6 +58,27 @@ def test_lof_matches_brute_force(spark, data):
     assert np.allclose([got[i] for i in ids], -lof, rtol=1e-9)
 
 
+def test_lof_computes_densities_once(spark):
+    """They are needed for a point and for its neighbours, but are joined and grouped once."""
+    def joins(node):
+        return (node.nodeName() == "Join") + sum(joins(node.children().apply(i)) for i in range(node.children().size()))
+
+    pairs = [(q, r, float(abs(q - r)), at) for q in range(6) for at, r in enumerate([x for x in range(6) if x != q], 1)]
+    scores = neighbors.lof(spark.createDataFrame(pairs, "qid long, rid long, distance double, rank int"), 5)
+    assert joins(scores._jdf.queryExecution().withCachedData()) == 2
+    assert scores.count() == 6
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_lof_filter_drops_the_lowest_scores(spark, sf):
+    d = sf_dir(sf)
+    scores = neighbours.lof_scores(spark, d).toPandas().set_index("patient_id")["score"].sort_values()
+    kept = neighbours.lof_filter(spark, d).toPandas().set_index("patient_id")
+    assert np.allclose(kept["threshold"], scores.iloc[3], rtol=1e-9)
+    assert set(scores.index) - set(kept.index) == set(scores.index[scores < scores.iloc[3] * (1 + 1e-9)])
+    assert np.allclose(kept["score"], scores[kept.index], rtol=1e-9)
+
+
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_approx_recall(spark, size):
     pdf, z = _patients(spark, sf_dir(size))
