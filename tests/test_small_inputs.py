@@ -20,6 +20,16 @@ def test_lof_of_fewer_points_than_neighbours(spark):
     assert sorted(found) == [0, 1, 2, 3] and all(math.isfinite(v) for v in found.values())
 
 
+def test_lof_of_equal_points_and_unknown_neighbours(spark):
+    schema = "qid long, rid long, distance double, rank int"
+    pairs = [(q, r, 0.0, at) for q in range(5) for at, r in enumerate([x for x in range(5) if x != q], 1)]
+    stray = [(0, None, 7.0, 5), (0, 99, 7.0, 6)]  # no point has these ids, so they count for nothing
+    for rows in (pairs, pairs + stray):
+        found = lof(spark.createDataFrame(rows, schema), 4).collect()
+        assert sorted(r["id"] for r in found) == [0, 1, 2, 3, 4] and all(abs(r["lof"] - 1) < 1e-9 for r in found)
+    assert lof(spark.createDataFrame([], schema), 4).count() == 0
+
+
 def test_elbow_places_every_district_at_the_knee(spark):
     rows = districts.kmeans_elbow(spark, sf_dir("sf0.001"), k_max=6).collect()
     knee = [r for r in rows if r["knee"]]
